@@ -73,10 +73,18 @@ def default_run_ts(spark: SparkSession, data_dir: str, feeds=(CLAIM_FEED,)) -> s
     return latest_load_time(spark, data_dir, tuple(feeds))
 
 
-def clean_claims_df(spark: SparkSession, data_dir: str, run_ts: object | None = None) -> DataFrame:
+def landed_by(feed: DataFrame, until: object | None, col: str) -> DataFrame:
+    """Feed rows loaded at or before ``until`` (all rows when it is None)."""
+    from claimsmith.functions.parsing import ts_literal
+
+    return feed if until is None else feed.filter(F.col(col) <= ts_literal(until))
+
+
+def clean_claims_df(spark: SparkSession, data_dir: str, run_ts: object | None = None,
+                    until: object | None = None) -> DataFrame:
     ensure_utc(spark)
     run_ts = run_ts if run_ts is not None else default_run_ts(spark, data_dir)
-    return clean_claims(read_claim_feed(spark, data_dir), run_ts)
+    return clean_claims(landed_by(read_claim_feed(spark, data_dir), until, "landed_ts"), run_ts)
 
 
 def staged_claims_df(spark: SparkSession, data_dir: str, run_ts: object | None = None) -> DataFrame:
@@ -111,16 +119,18 @@ def incremental_fact_df(spark: SparkSession, data_dir: str, landed_until: object
     return fact_from_prepared(drop_raw(chosen))
 
 
-def clean_members_df(spark: SparkSession, data_dir: str, run_ts: object | None = None) -> DataFrame:
+def clean_members_df(spark: SparkSession, data_dir: str, run_ts: object | None = None,
+                     until: object | None = None) -> DataFrame:
     ensure_utc(spark)
     run_ts = run_ts if run_ts is not None else default_run_ts(spark, data_dir, (MEMBER_FEED,))
-    return clean_members(read_member_feed(spark, data_dir), run_ts)
+    return clean_members(landed_by(read_member_feed(spark, data_dir), until, "extract_ts"), run_ts)
 
 
-def clean_providers_df(spark: SparkSession, data_dir: str, run_ts: object | None = None) -> DataFrame:
+def clean_providers_df(spark: SparkSession, data_dir: str, run_ts: object | None = None,
+                       until: object | None = None) -> DataFrame:
     ensure_utc(spark)
     run_ts = run_ts if run_ts is not None else default_run_ts(spark, data_dir, (PROVIDER_FEED,))
-    return clean_providers(read_provider_feed(spark, data_dir), run_ts)
+    return clean_providers(landed_by(read_provider_feed(spark, data_dir), until, "extract_ts"), run_ts)
 
 
 def current_providers_df(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ SESSION_SETTINGS = {
 def build_session(master: str = "local[*]", app_name: str = "claimsmith", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs need."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**SESSION_SETTINGS, "spark.ui.enabled": "false", **conf}.items():
+    for key, value in {**SESSION_SETTINGS, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
