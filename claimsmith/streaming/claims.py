@@ -81,13 +81,19 @@ def update_rollup(spark: SparkSession, rollup_root: str, old_state: DataFrame |
     changed_new = new_fact.join(old_fact, list(FACT_COLUMNS), "left_anti")
     changed_ids = changed_new.select("claim_id")
     changed_old = old_fact.join(changed_ids, "claim_id", "left_semi")
-    touched = changed_new.select(*group).unionByName(changed_old.select(*group)).distinct()
+    touched = (
+        changed_new.select(*group)
+        .unionByName(changed_old.select(*group))
+        .distinct()
+        .select(*[F.col(k).alias(f"_t_{k}") for k in ROLLUP_KEYS])
+    )
     previous = versions.read_latest(spark, rollup_root)
-    keys = list(ROLLUP_KEYS)
-    kept = previous.join(touched, [previous[k].eqNullSafe(touched[k]) for k in keys], "left_anti")
-    affected_fact = new_fact.withColumn("claim_date", F.to_date("claim_ts")).join(
-        touched, [F.col(k).eqNullSafe(touched[k]) for k in keys], "left_semi"
-    ).drop("claim_date")
+    kept = previous.join(touched, [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in ROLLUP_KEYS], "left_anti")
+    affected_fact = (
+        new_fact.withColumn("claim_date", F.to_date("claim_ts"))
+        .join(touched, [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in ROLLUP_KEYS], "left_semi")
+        .drop("claim_date")
+    )
     recomputed = member_claims_daily(affected_fact)
     return versions.commit(spark, rollup_root, kept.unionByName(recomputed.select(*previous.columns)), meta)
 
