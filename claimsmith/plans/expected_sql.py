@@ -206,6 +206,43 @@ UNPARSED_CLAIM_DATES_SQL = f"""WITH {_PREPARED}
 SELECT claim_id, claim_date, src_file, landed_ts FROM prepared
 WHERE claim_date IS NOT NULL AND claim_date <> '' AND claim_ts IS NULL"""
 
+
+STAGED_CLAIMS_SQL = f"""WITH {_LATEST}
+SELECT claim_id, member_id, provider_id, diagnosis, claim_ts, amount, paid_amt, status, reimbursement_ratio,
+  turnaround_days, CASE WHEN amount >= 50000 THEN 'HIGH' ELSE 'NORMAL' END AS claim_value_bucket,
+  high_value_flag, ingestion_ts, year, month FROM clean"""
+
+MEMBER_MONTHLY_SQL = f"""WITH {_LATEST}
+SELECT member_id, CAST(date_trunc('month', claim_ts) AS DATE) AS month, count(*)::BIGINT AS claims,
+  {_money('amount')} AS billed, {_money('paid_amt')} AS paid, count(DISTINCT provider_id)::BIGINT AS providers
+FROM fact WHERE claim_ts IS NOT NULL GROUP BY 1, 2"""
+
+PROVIDER_MONTHLY_TURNAROUND_SQL = f"""WITH {_LATEST}
+SELECT provider_id, CAST(date_trunc('month', claim_ts) AS DATE) AS month, count(*)::BIGINT AS claims,
+  count(turnaround_days)::BIGINT AS adjudicated, avg(turnaround_days) AS avg_turnaround_days
+FROM fact WHERE provider_id IS NOT NULL AND claim_ts IS NOT NULL GROUP BY 1, 2"""
+
+PENDING_AGING_SQL = f"""WITH {_LATEST}
+SELECT claim_id, member_id, provider_id, claim_ts, amount,
+  CAST(date_diff('day', CAST(claim_ts AS DATE), CAST((SELECT run_ts FROM run) AS DATE)) AS INTEGER) AS age_days
+FROM fact WHERE status = 'PENDING'"""
+
+CHECK_NOT_NULL_SQL = f"""WITH {_LATEST}
+SELECT 'claim_id' AS column_name, claim_id FROM fact WHERE claim_id IS NULL
+UNION ALL SELECT 'member_id', claim_id FROM fact WHERE member_id IS NULL
+UNION ALL SELECT 'amount', claim_id FROM fact WHERE amount IS NULL"""
+
+CHECK_UNIQUE_SQL = f"""WITH {_LATEST}
+SELECT claim_id, count(*)::BIGINT AS occurrences FROM fact WHERE claim_id IS NOT NULL
+GROUP BY claim_id HAVING count(*) > 1"""
+
+CHECK_HIGH_VALUE_FLAG_SQL = f"""WITH {_LATEST}
+SELECT claim_id, amount, high_value_flag FROM fact
+WHERE amount >= 50000 AND coalesce(high_value_flag = '1', false) = false"""
+
+FRESHNESS_SQL = """SELECT max(landed_ts)::TIMESTAMP AS newest_landed_ts, max(landed_ts)::TIMESTAMP AS as_of,
+  0.0::DOUBLE AS age_hours, true AS fresh FROM claim_feed"""
+
 # Job name -> DuckDB SQL of its expected rows.
 ORACLE_SQL = {
     "normalized_claims": NORMALIZED_CLAIMS_SQL,
@@ -231,4 +268,12 @@ ORACLE_SQL = {
     "check_accepted_statuses": CHECK_ACCEPTED_STATUSES_SQL,
     "raw_duplicate_claims": RAW_DUPLICATE_CLAIMS_SQL,
     "unparsed_claim_dates": UNPARSED_CLAIM_DATES_SQL,
+    "staged_claims": STAGED_CLAIMS_SQL,
+    "member_monthly_utilization": MEMBER_MONTHLY_SQL,
+    "provider_monthly_turnaround": PROVIDER_MONTHLY_TURNAROUND_SQL,
+    "pending_claims_aging": PENDING_AGING_SQL,
+    "check_fact_not_null": CHECK_NOT_NULL_SQL,
+    "check_fact_unique": CHECK_UNIQUE_SQL,
+    "check_high_value_flag": CHECK_HIGH_VALUE_FLAG_SQL,
+    "check_claims_freshness": FRESHNESS_SQL,
 }
