@@ -243,6 +243,17 @@ WHERE amount >= 50000 AND coalesce(high_value_flag = '1', false) = false"""
 FRESHNESS_SQL = """SELECT max(landed_ts)::TIMESTAMP AS newest_landed_ts, max(landed_ts)::TIMESTAMP AS as_of,
   0.0::DOUBLE AS age_hours, true AS fresh FROM claim_feed"""
 
+CHECK_MEMBER_RELATIONSHIP_SQL = f"""WITH {_LATEST},
+parents AS (SELECT DISTINCT {_int('member_id')} AS member_id FROM member_feed)
+SELECT claim_id, member_id FROM fact
+WHERE member_id IS NOT NULL AND member_id NOT IN (SELECT member_id FROM parents WHERE member_id IS NOT NULL)"""
+
+CHECK_PROVIDER_RELATIONSHIP_SQL = f"""WITH {_LATEST},
+parents AS (SELECT DISTINCT {_int('provider_id')} AS provider_id FROM provider_feed)
+SELECT claim_id, provider_id FROM fact
+WHERE provider_id IS NOT NULL
+  AND provider_id NOT IN (SELECT provider_id FROM parents WHERE provider_id IS NOT NULL)"""
+
 # Job name -> DuckDB SQL of its expected rows.
 ORACLE_SQL = {
     "normalized_claims": NORMALIZED_CLAIMS_SQL,
@@ -276,4 +287,6 @@ ORACLE_SQL = {
     "check_fact_unique": CHECK_UNIQUE_SQL,
     "check_high_value_flag": CHECK_HIGH_VALUE_FLAG_SQL,
     "check_claims_freshness": FRESHNESS_SQL,
+    "check_member_relationship": CHECK_MEMBER_RELATIONSHIP_SQL,
+    "check_provider_relationship": CHECK_PROVIDER_RELATIONSHIP_SQL,
 }
