@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsmith.llm.components import connected_components, in_blocks
+from claimsmith.llm.components import connected_components, in_blocks, least_reachable
 from claimsmith.llm.staging import ship_package, staged
 
 LINES = 32
@@ -58,18 +58,6 @@ def colliding_pairs(vectors: np.ndarray, half: float, least: int) -> tuple[np.nd
     return i[i < j], j[i < j]
 
 
-def least_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """For each of n items the least one reachable over the pairs (i, j)."""
-    label, before = np.arange(n), None
-    while before is None or (label != before).any():
-        before = label.copy()
-        both = np.minimum(label[i], label[j])
-        np.minimum.at(label, i, both)
-        np.minimum.at(label, j, both)
-        label = label[label]
-    return label
-
-
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95) -> DataFrame:
     """Per vector its id, ``n_links``, ``component_id`` and ``kept``.
 

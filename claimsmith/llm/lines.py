@@ -1,9 +1,10 @@
 """Removal of lines that nearly repeat an earlier line, by an exact set-similarity join.
 
 A line is the set of its words, ordered from rare to frequent.  Two similar
-sets share a word among the first few of each, so only those are joined.
-Lengths and the places of the shared word rule out most pairs; the others
-are verified on the full sets.
+sets share a word among the first few of each, so only those meet.  Lengths,
+the places of the shared word, and the parities of the words in 64 cells rule
+out most pairs.  What is left forms small clusters, which are verified on the
+full sets; no list of pairs is ever written.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ from pyspark.sql import functions as F
 
 from claimsmith.llm import sketches
 from claimsmith.llm import textarrays as ta
-from claimsmith.llm.near_documents import set_keys
+from claimsmith.llm.components import connected_components, in_blocks, least_reachable
+from claimsmith.llm.near_documents import SMALL, index_entries, parities, set_keys
 from claimsmith.llm.staging import join_by_row, ship_package, staged, with_row_ids
 
 #: Shorter lines, such as headings, are never removed and remove nothing.
 LEAST_WORDS = 5
 #: Cells in which word frequencies are counted, as a power of two; words of one cell only blur the order.
 FREQUENCY_BITS = 21
-_NEWLINE = ta.byte_class([(0x0A, 0x0A)])
+#: Lines of a cluster that are compared in one task.
+BLOCK = 2_000
 
 
 def line_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -44,11 +47,6 @@ def line_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return values, np.append(first, len(line)), text[first], number
 
 
-def shared_at_least(n, m, per_cent: int):
-    """The least overlap of two similar sets of n and m words."""
-    return F.ceil((n + m) * per_cent / (100 + per_cent))
-
-
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", per_cent: int = 80, least_words: int = LEAST_WORDS, to: str = "kept") -> DataFrame:
     """``docs`` plus the struct ``to``: text without repeated lines, n_lines, n_removed.
 
@@ -67,9 +65,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def words(part: pa.RecordBatch) -> Iterator[np.ndarray]:
         for some in ta.text_slices(part.column("text")):
-            yield line_sets(some)[0]
+            yield ta.find_words(*ta.flat_bytes(some), ta.SPACED, lower=True).hashes
 
-    counts = spark.sparkContext.broadcast(sketches.merged_counts(texts.select("text"), words, FREQUENCY_BITS, rows=1, most=1 << 30)[0])
+    counts = spark.sparkContext.broadcast(sketches.merged_counts(texts.select("text"), words, FREQUENCY_BITS, rows=1, most=(1 << 31) - 1)[0])
 
     def describe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in ta.slices(parts, "text"):
@@ -77,25 +75,31 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             n = np.diff(offsets)
             owner = ta.owners(offsets)
             often = counts.value[sketches.cells(values, FREQUENCY_BITS)[0]]
-            order = np.lexsort((values, often, owner))
+            # Equally frequent words stay in the order of their hashes.
+            order = np.argsort((owner << 31) + often, kind="stable")
             place = np.arange(len(owner)) - offsets[owner]
             prefix = n - (n * per_cent + 99) // 100 + 1
             # A word that occurs in no other line leads to no partner.
-            keep = (place < prefix[owner]) & (often[order] > 1) & (n[owner] >= least_words)
-            rare = pa.StructArray.from_arrays([pa.array(values[order][keep].view(np.int64)), pa.array(place[keep].astype(np.int32))], ["word", "at"])
-            prefixes = pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, np.bincount(owner[keep], minlength=len(n)))).astype(np.int32)), rare)
+            keep = (place < prefix[owner]) & (often[order] > 1) & (n[owner] <= SMALL)
+            # Long lines share rare words by chance, so they meet at groups of words instead (too few groups: odds below 1e-15).
+            entry, line, _ = index_entries(values, offsets, per_cent, 0, often <= 1, least_band=1)
+            word, at, line = (np.concatenate(x) for x in ((values[order][keep].view(np.int64), entry), (place[keep], np.zeros_like(line)), (owner[keep], line)))
+            by_line = np.argsort(line, kind="stable")
+            rare = pa.StructArray.from_arrays([pa.array(word[by_line]), pa.array(at[by_line].astype(np.int32))], ["word", "at"])
+            prefixes = pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, np.bincount(line, minlength=len(n)))).astype(np.int32)), rare)
             ids, places = (part.column(c).to_numpy(zero_copy_only=False)[text] for c in ("row_id", "place"))
-            columns = [ids, places, number.astype(np.int32), set_keys(values, offsets), n.astype(np.int32)]
-            rows = pa.RecordBatch.from_arrays([*map(pa.array, columns), prefixes], ["row_id", "place", "line", "key", "n", "rare"])
+            bit = np.uint64(1) << (values & np.uint64(63))
+            parity = np.bitwise_xor.reduceat(bit, offsets[:-1]).view(np.int64) if len(n) else np.zeros(0, np.int64)
+            columns = [ids, places, number.astype(np.int32), set_keys(values, offsets), n.astype(np.int32), parity]
+            rows = pa.RecordBatch.from_arrays([*map(pa.array, columns), prefixes], ["row_id", "place", "line", "key", "n", "parity", "rare"])
             yield rows.filter(pa.array(n >= least_words))
 
-    schema = "row_id bigint, place bigint, line int, key bigint, n int, rare array<struct<word:bigint,at:int>>"
+    schema = "row_id bigint, place bigint, line int, key bigint, n int, parity bigint, rare array<struct<word:bigint,at:int>>"
     lines = staged(texts.mapInArrow(describe, schema), "lines")
     first = F.struct("place", "row_id", "line")
-    sets = lines.groupBy("key", "n").agg(F.min(first).alias("first"), F.count("*").alias("copies"), F.first("rare").alias("rare"))
-    sets = staged(sets, "distinct-lines")
-    later = _later_matches(docs.select(F.col("__row_id").alias("row_id"), F.col(text_col).alias("text")), sets, per_cent)
-    gone = sets.select("key", "first", "copies").join(later.withColumn("later", F.lit(True)), "key", "left").where("copies > 1 or later")
+    sets = staged(lines.groupBy("key").agg(F.min(first).alias("first"), F.count("*").alias("copies")), "distinct-lines")
+    later = _later_matches(texts.select("row_id", "text"), lines, sets, per_cent)
+    gone = sets.join(later.withColumn("later", F.lit(True)), "key", "left").where("copies > 1 or later")
     gone = staged(gone, "repeated-lines")
     removed = lines.select("row_id", "line", "key", first.alias("own")).join(gone, "key").where("later or own > first")
     removed = removed.groupBy("row_id").agg(F.collect_list("line").alias("lines"))
@@ -113,27 +117,115 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return join_by_row(docs, removed, "lines").withColumn(to, clean(F.col(text_col), F.col("__lines"))).drop("__row_id", "__lines")
 
 
-def _later_matches(texts: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
+def _later_matches(texts: DataFrame, lines: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
     """The keys of sets that are similar to another set of an earlier first line."""
-    entries = staged(sets.select("key", "n", "first", F.inline("rare")), "rare-words")
-    a, b = entries.alias("a"), entries.alias("b")
-    n, m, i, j = (F.col(c) for c in ("a.n", "b.n", "a.at", "b.at"))
-    near = (n * 100 >= m * per_cent) & (m * 100 >= n * per_cent) & (1 + F.least(n - i - 1, m - j - 1) + F.least(i, j) >= shared_at_least(n, m, per_cent))
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first")) & (F.col("a.key") != F.col("b.key")) & near)
-    pairs = staged(pairs.select(F.col("a.key").alias("key"), F.col("b.key").alias("other")).distinct(), "similar-lines")
-    wanted = pairs.select("key").unionAll(pairs.select("other")).distinct().join(sets.select("key", "first"), "key")
-    wanted = wanted.groupBy(F.col("first.row_id").alias("row_id")).agg(F.collect_list("first.line").alias("lines"))
-
-    def full_sets(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in ta.slices(parts, "text"):
-            values, offsets, text, number = line_sets(part.column("text"))
-            asked = {(t, line) for t, lines in enumerate(part.column("lines").to_pylist()) for line in lines}
-            chosen = [i for i, at in enumerate(zip(text.tolist(), number.tolist())) if at in asked]
-            keys = set_keys(values, offsets)[chosen]
-            words = [values[offsets[i] : offsets[i + 1]].view(np.int64) for i in chosen]
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(words, pa.list_(pa.int64()))], ["key", "words"])
-
-    full = staged(texts.join(wanted, "row_id").select("text", "lines").mapInArrow(full_sets, "key bigint, words array<bigint>"), "line-words")
-    both = pairs.join(full, "key").join(full.select(F.col("key").alias("other"), F.col("words").alias("others")), "other")
-    shared = F.size(F.array_intersect("words", "others"))
-    return both.where(shared * 100 >= (F.size("words") + F.size("others") - shared) * per_cent).select("key").distinct()
+    entries = lines.groupBy("key", "n", "parity").agg(F.first("rare").alias("rare")).select(F.inline("rare"), "n", "parity", "key")
+    entries = entries.repartition("word").sortWithinPartitions("word", "n")
+    clusters = connected_components(entries.mapInArrow(lambda parts: _meetings(parts, per_cent), "a bigint, b bigint"))
+    members = sets.select("key", "first").join(clusters.withColumnRenamed("node", "key"), "key")
+    members = in_blocks(staged(members, "similar-lines"), "component", "key", BLOCK)
+    wanted = members.groupBy(F.col("first.row_id").alias("row_id")).agg(
+        F.collect_list(F.struct("first.line", "first.place", "key", "component", "left", "right")).alias("wanted")
+    )
+    found = texts.join(wanted, "row_id").mapInArrow(
+        _full_sets, "row_id bigint, line int, place bigint, key bigint, component bigint, left int, right int, words array<bigint>"
+    )
+    return found.groupBy("component", "left", "right").applyInArrow(lambda group: _later(group, per_cent), "key bigint").distinct()
+
+
+def _meetings(parts: Iterator[pa.RecordBatch], per_cent: int) -> Iterator[pa.RecordBatch]:
+    """Links between sets that meet at a word and may be similar, enough to connect all of them.
+
+    Rows come sorted by word and size.  Each is compared with the next, the
+    one after that, and so on, all rows at once, as long as the word is the same.
+    """
+    held: list[pa.RecordBatch] = []
+    found: list[np.ndarray] = [np.zeros((2, 0), np.int64)]
+    for part in parts:
+        word = part.column("word").to_numpy()
+        last = int(np.searchsorted(word, word[-1])) if len(word) else 0
+        if last and sum(h.num_rows for h in held) + last >= 100_000:
+            found.append(_links([*held, part.slice(0, last)], per_cent))
+            held, part = [], part.slice(last)
+            if sum(f.shape[1] for f in found) > 2_000_000:
+                yield _stars(found)
+                found = found[:1]
+        held.append(part)
+    if held:
+        found.append(_links(held, per_cent))
+    yield _stars(found)
+
+
+def _stars(found: list[np.ndarray]) -> pa.RecordBatch:
+    """The same components with each set linked to the least only; groups that met at many words give the same links."""
+    pairs = np.concatenate(found, axis=1)
+    keys, node = np.unique(pairs, return_inverse=True)
+    least = least_reachable(len(keys), *node.reshape(2, -1))
+    some = least != np.arange(len(keys))
+    return pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.array(keys[least[some]])], ["a", "b"])
+
+
+def _links(parts: list[pa.RecordBatch], per_cent: int) -> np.ndarray:
+    table = pa.Table.from_batches(parts)
+    word, at, n, parity, key = (table.column(c).to_numpy() for c in ("word", "at", "n", "parity", "key"))
+    at, n, parity = at.astype(np.int64), n.astype(np.int64), parity.view(np.uint64)
+    keys, node = np.unique(key, return_inverse=True)
+    label, found = np.arange(len(keys)), []
+    i, step = np.arange(len(word)), 1
+    while len(i):
+        i = i[i + step < len(word)]
+        j = i + step
+        # Sizes only grow within a word, so a row is through once the next is too large.
+        on = (word[i] == word[j]) & (n[i] * 100 >= n[j] * per_cent)
+        i, j = i[on], j[on]
+        total = n[i] + n[j]
+        near = (1 + np.minimum(n[i] - at[i], n[j] - at[j]) - 1 + np.minimum(at[i], at[j])) * (100 + per_cent) >= total * per_cent
+        near &= np.bitwise_count(parity[i] ^ parity[j]) * (100 + per_cent) <= total * (100 - per_cent)
+        a, b = node[i[near]], node[j[near]]
+        new = label[a] != label[b]
+        if new.any():
+            a, b = a[new], b[new]
+            found.append(np.stack([keys[a], keys[b]]))
+            both = np.minimum(label[a], label[b])
+            np.minimum.at(label, label[a], both)
+            np.minimum.at(label, label[b], both)
+            label = label[label]
+            label = label[label]
+        step += 1
+    return np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+
+
+def _full_sets(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of the wanted lines of each text."""
+    for part in ta.slices(parts, "text"):
+        values, offsets, text, number = line_sets(part.column("text"))
+        place = {at: i for i, at in enumerate(zip(text.tolist(), number.tolist()))}
+        rows = []
+        for t, (row_id, wanted) in enumerate(zip(part.column("row_id").to_pylist(), part.column("wanted").to_pylist())):
+            for w in wanted:
+                i = place[t, w["line"]]
+                rows.append((row_id, *w.values(), values[offsets[i] : offsets[i + 1]].view(np.int64)))
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
+        names = ["row_id", "line", "place", "key", "component", "left", "right", "words"]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+
+def _later(group: pa.Table, per_cent: int) -> pa.Table:
+    """The sets of a cluster that have a similar one before them."""
+    group = group.sort_by([("place", "ascending"), ("row_id", "ascending"), ("line", "ascending")]).combine_chunks()
+    words = group["words"].combine_chunks()
+    values = words.flatten().to_numpy().view(np.uint64)
+    offsets = np.cumsum(np.append(0, words.value_lengths().to_numpy()))
+    n, parity = np.diff(offsets), parities(values, offsets)
+    ones, later = parity.sum(1), []
+    for i in range(1, len(n)):
+        total = n[:i] + n[i]
+        near = (ones[:i] + ones[i] - 2 * (parity[:i] @ parity[i])) * (100 + per_cent) <= total * (100 - per_cent)
+        own = values[offsets[i] : offsets[i + 1]]
+        for j in np.flatnonzero(near):
+            both = len(np.intersect1d(own, values[offsets[j] : offsets[j + 1]], assume_unique=True))
+            if both * 100 >= (total[j] - both) * per_cent:
+                later.append(i)
+                break
+    return pa.table({"key": group["key"].to_numpy()[later]})

@@ -64,18 +64,20 @@ def differences(n: np.ndarray, per_cent: int) -> np.ndarray:
     return (n + largest) * (100 - per_cent) // (100 + per_cent)
 
 
-def index_entries(values: np.ndarray, offsets: np.ndarray, per_cent: int, seed: int) -> tuple[np.ndarray, np.ndarray, bool]:
+def index_entries(values: np.ndarray, offsets: np.ndarray, per_cent: int, seed: int, alone: np.ndarray | None = None, least_band: int = 0) -> tuple[np.ndarray, np.ndarray, bool]:
     """Index hashes with the number of their set.  The last value tells whether too few segments of a set were in use.
 
     Sets belong to bands of doubling size, each with its own number of
     segments.  A set that may have a partner in the next band is indexed in both.
+    Entries with a member that is known to stand in no other set (``alone``)
+    lead nowhere and are left out, as are bands below ``least_band``.
     """
     n = np.diff(offsets)
     band = np.ceil(np.log2(np.maximum(n, SMALL) / SMALL)).astype(np.int64)
     above = np.ceil(np.log2(np.maximum(n * 100 // per_cent, SMALL) / SMALL)).astype(np.int64)
     entries, sets, crowded = [], [], False
     for chosen, bands in ((n > 0, band), (above > band, above)):
-        chosen = np.flatnonzero(chosen)
+        chosen = np.flatnonzero(chosen & (bands >= least_band))
         if not len(chosen):
             continue
         size = n[chosen]
@@ -89,14 +91,16 @@ def index_entries(values: np.ndarray, offsets: np.ndarray, per_cent: int, seed:
         owner, segment, value = owner[order], segment[order], ta.mix(value[order] + np.uint64(seed))
         first = np.flatnonzero(np.append(True, (segment[1:] != segment[:-1]) | (owner[1:] != owner[:-1])))
         count = np.diff(np.append(first, len(owner)))
+        useless = np.zeros(len(first), bool) if alone is None else np.logical_or.reduceat(alone[member][order], first)
         owner = owner[first]
         entry = ta.mix(np.add.reduceat(value, first) + segment[first] * np.uint64(0x9E3779B97F4A7C15) + bands[chosen][owner].astype(np.uint64))
         order = np.lexsort((entry, -count, owner))
-        owner, entry = owner[order], entry[order]
+        owner, entry, useless = owner[order], entry[order], useless[order]
         begin = np.searchsorted(owner, np.arange(len(chosen)))
         needed = differences(size, per_cent) + 1
         crowded |= bool((np.diff(np.append(begin, len(owner))) < needed).any())
         keep = np.arange(len(owner)) - begin[owner] < needed[owner]
+        keep &= ~useless
         entries.append(entry[keep].view(np.int64))
         sets.append(chosen[owner[keep]])
     if not entries:
@@ -129,6 +133,12 @@ def link_stars(parts: Iterator[pa.RecordBatch], at_once: int = 2_000_000) -> Ite
         yield links()
 
 
+def parities(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each set whether the number of its members in each of many cells is odd, as 0 or 1."""
+    cell = ta.owners(offsets) * _PARITY_BITS + (values >> np.uint64(40)).astype(np.int64) % _PARITY_BITS
+    return (np.bincount(cell, minlength=(len(offsets) - 1) * _PARITY_BITS) & 1).reshape(-1, _PARITY_BITS).astype(np.float32)
+
+
 def similar_sets(values: np.ndarray, offsets: np.ndarray, per_cent: int) -> list[tuple[int, int]]:
     """Enough pairs of similar sets to connect all that are connected.
 
@@ -137,9 +147,7 @@ def similar_sets(values: np.ndarray, offsets: np.ndarray, per_cent: int) -> list
     do, so one matrix product rules out most pairs.
     """
     n = np.diff(offsets)
-    parity = np.zeros((len(n), _PARITY_BITS), np.uint8)
-    np.bitwise_xor.at(parity, (ta.owners(offsets), (values >> np.uint64(40)).astype(np.int64) % _PARITY_BITS), 1)
-    parity = parity.astype(np.float32)
+    parity = parities(values, offsets)
     ones, forest, found = parity.sum(1), Forest(len(n)), []
     for at in range(0, len(n), 256):
         part = slice(at, at + 256)

@@ -27,7 +27,7 @@ from claimsmith.llm import textarrays as ta
 from claimsmith.llm.staging import ship_package
 
 #: Labelled documents that a model is trained on at most; it bounds the driver's time and memory.
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 5_000
 #: Words of a passage.
 PASSAGE = 12
 GRAM_SIZES = (3, 4, 5, 6)
@@ -110,29 +110,37 @@ class ToxicityModel:
 
     def fit(self, texts: pa.Array, labels: np.ndarray, steps: int = 150, rate: float = 0.2, decay: float = 0.01) -> ToxicityModel:
         """Train on whole texts labelled 0 or 1, by Adam steps over all of them together."""
-        hashes, texts_of, rows_of = [], [], {}
+        counts, hashes = [], []
         for part in ta.text_slices(texts):
-            grams = word_grams(part)
-            hashes.append(grams.words.hashes)
-            texts_of.append(np.diff(grams.words.offsets))
-            new, at = np.unique(grams.words.hashes, return_index=True)
-            bounds = [grams.bounds(size, at) for size in GRAM_SIZES]
-            for i, h in enumerate(new.tolist()):
-                if h not in rows_of:
-                    rows_of[h] = np.concatenate([r[low[i] : high[i]] for r, (low, high) in zip(grams.rows, bounds)])
-        offsets = np.cumsum(np.append(0, np.concatenate(texts_of)))
+            words = word_grams(part).words
+            counts.append(np.diff(words.offsets))
+            hashes.append(words.hashes)
+        offsets = np.cumsum(np.append(0, np.concatenate(counts)))
         known, word = np.unique(np.concatenate(hashes), return_inverse=True)
-        rows = [rows_of[h] for h in known.tolist()]
-        del rows_of, hashes
-        # Words of one text teach nothing about others: they count as words, but without a vector.
-        pairs = np.unique(np.stack([word, ta.owners(offsets)]), axis=1)[0]
-        common = np.flatnonzero(np.bincount(pairs, minlength=len(known)) >= 3)
-        number = np.full(len(known), len(common))
+        # Words of one or two texts teach little about others: they count as words, but without a vector.
+        in_texts = np.unique(word * len(texts) + ta.owners(offsets)) // len(texts)
+        common = np.flatnonzero(np.bincount(in_texts, minlength=len(known)) >= 3)
+        del hashes, in_texts
+        number = np.full(len(known), len(common), np.int32)
         number[common] = np.arange(len(common))
         word = number[word]
-        sizes = np.array([len(rows[i]) for i in common])
-        flat = np.concatenate([rows[i] for i in common])
+        rows: dict[int, np.ndarray] = {}
+        wanted = known[common]
+        for part in ta.text_slices(texts):
+            grams = word_grams(part)
+            new, at = np.unique(grams.words.hashes, return_index=True)
+            place = np.minimum(np.searchsorted(wanted, new), len(wanted) - 1)
+            new = np.array([i for i in np.flatnonzero(wanted[place] == new) if place[i] not in rows], np.int64) if len(wanted) else []
+            if len(new):
+                bounds = [grams.bounds(size, at[new]) for size in GRAM_SIZES]
+                for i, w in enumerate(place[new].tolist()):
+                    rows[w] = np.concatenate([r[low[i] : high[i]] for r, (low, high) in zip(grams.rows, bounds)])
+        if not rows:
+            return self
+        sizes = np.array([len(rows[w]) for w in range(len(common))])
+        flat = np.concatenate([rows[w] for w in range(len(common))])
         starts = np.cumsum(sizes) - sizes
+        del rows, grams, known
         moments = [(np.zeros(p.shape), np.zeros(p.shape)) for p in (self.vectors, self.softmax, self.bias)]
         chosen, target = np.flatnonzero(np.diff(offsets)), np.eye(2)[labels]
         for step in range(steps):
@@ -143,10 +151,8 @@ class ToxicityModel:
                     weight = np.append(np.add.reduceat(self.toward()[flat], starts) / sizes, 0)
                     first, n, _ = (x[chosen] for x in top_passages(drop_repeats(weight[word], word, offsets), offsets))
                 place = word[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)]
-                text = np.repeat(np.arange(len(chosen)), n)[place < len(common)]
+                text = np.repeat(np.arange(len(chosen), dtype=np.int32), n)[place < len(common)]
                 seen, place = np.unique(place[place < len(common)], return_inverse=True)
-                by_word = np.argsort(place, kind="stable")
-                word_starts = np.searchsorted(place[by_word], np.arange(len(seen)))
                 size = sizes[seen]
                 edges = np.cumsum(size) - size
                 own = flat[np.arange(size.sum()) - np.repeat(edges, size) + np.repeat(starts[seen], size)]
@@ -159,7 +165,7 @@ class ToxicityModel:
             chance = np.exp(logits - logits.max(1, keepdims=True))
             error = (chance / chance.sum(1, keepdims=True) - target[chosen]) / len(chosen)
             back = (error @ self.softmax.T) / n[:, None]
-            to_word = np.add.reduceat(back[text[by_word]], word_starts) / size[:, None]
+            to_word = np.stack([np.bincount(place, back[text, d], len(seen)) for d in range(DIMENSIONS)], 1) / size[:, None]
             to_row = np.add.reduceat(to_word[gram_word], row_starts) + decay / len(chosen) * self.vectors[used]
             gradients = ((self.vectors, used, to_row), (self.softmax, ..., average.T @ error), (self.bias, ..., error.sum(0)))
             for (p, at, g), (mean, square) in zip(gradients, moments):
