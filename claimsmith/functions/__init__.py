@@ -19,6 +19,7 @@ from claimsmith.functions.measures import (
     high_value_text_flag,
     month_start,
     risk_flag,
+    sum_of_money,
     to_cents,
     turnaround_days,
     value_bucket,
@@ -40,6 +41,7 @@ __all__ = [
     "date_literal",
     "risk_flag",
     "title_case",
+    "sum_of_money",
     "to_cents",
     "trim_spaces",
     "turnaround_days",

@@ -66,8 +66,19 @@ def month_start(ts: Column | str) -> Column:
 
 
 def to_cents(amount: Column | str) -> Column:
-    """A cent-rounded double as an exact decimal, so sums do not depend on row order."""
-    return _col(amount).cast("decimal(38,2)")
+    """A cent-rounded double as an exact decimal; null for amounts too large for one."""
+    return _col(amount).try_cast("decimal(28,2)")
+
+
+def sum_of_money(amount: Column | str) -> Column:
+    """The sum of cent-rounded doubles, exact and so independent of row order.
+
+    Amounts of 1e26 and more, where a double has no cents, are summed apart as doubles.
+    """
+    cents = to_cents(amount)
+    large = F.sum(F.when(cents.isNull(), _col(amount)))
+    exact = F.sum(cents).cast("double")
+    return F.when(large.isNull(), exact).otherwise(large + F.coalesce(exact, F.lit(0.0)))
 
 
 def version_key(key: Column | str, valid_from: Column | str) -> Column:

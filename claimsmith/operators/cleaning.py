@@ -112,14 +112,6 @@ def drop_raw(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(RAW_PREFIX)])
 
 
-def missing_key_reason() -> Column:
-    """Why a normalized claim row cannot enter the clean zone, or null when it can."""
-    return (
-        F.when(F.col("claim_id").isNull(), F.lit("missing_claim_id"))
-        .when(F.col("member_id").isNull(), F.lit("missing_member_id"))
-    )
-
-
 def require_keys(df: DataFrame) -> DataFrame:
     """Rows with a claim id and a usable member id; a null provider id stays."""
     return df.filter(F.col("claim_id").isNotNull() & F.col("member_id").isNotNull())

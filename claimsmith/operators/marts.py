@@ -9,10 +9,9 @@ from claimsmith.functions.measures import (
     fact_ratio,
     high_value_text_flag,
     risk_flag,
-    to_cents,
+    sum_of_money,
     value_bucket,
 )
-from claimsmith.operators.joins import bounded_broadcast
 
 STAGED_CLAIM_COLUMNS = (
     "claim_id",
@@ -96,12 +95,12 @@ def fact_claims(staged: DataFrame) -> DataFrame:
 
 def exact_sum(col: str) -> F.Column:
     """Sum of a cent-rounded double, exact (decimal) and so independent of row order."""
-    return F.sum(to_cents(col)).cast("double")
+    return sum_of_money(col)
 
 
 def exact_mean_of_cents(col: str) -> F.Column:
     """Mean of a cent-rounded double over non-null values: exact sum / count."""
-    return (F.sum(to_cents(col)).cast("double") / F.count(col)).cast("double")
+    return (sum_of_money(col) / F.count(col)).cast("double")
 
 
 def member_claims_daily(fact: DataFrame) -> DataFrame:
@@ -129,7 +128,7 @@ def providers_with_claims(providers: DataFrame, fact: DataFrame) -> DataFrame:
     claims = fact.select("provider_id", "claim_id", "amount", "status", "turnaround_days").filter(
         F.col("provider_id").isNotNull()
     )
-    matched = claims.join(bounded_broadcast(prov), "provider_id")
+    matched = claims.join(prov, "provider_id")
     with_claims = claims.select("provider_id").distinct()
     idle = prov.join(with_claims, "provider_id", "left_anti").withColumns(
         {

@@ -7,6 +7,7 @@ a fresh folder under the session's checkpoint root.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,14 @@ from claimsmith.operators.cleaning import (
 from claimsmith.plans.inputs import clean_claims_df, clean_members_df, clean_providers_df, default_run_ts, landed_by
 from claimsmith.session import ensure_utc, work_dir
 from claimsmith.sources import versions
-from claimsmith.sources.datasets import read_clean, write_latest, write_partitioned
+from claimsmith.sources.datasets import (
+    default_salt_buckets,
+    observed_rows,
+    read_clean,
+    salted_partitioning,
+    write_latest,
+    write_partitioned,
+)
 from claimsmith.sources.feeds import CLAIM_FEED, MEMBER_FEED, PROVIDER_FEED, read_claim_feed
 
 log = logging.getLogger(__name__)
@@ -228,6 +236,12 @@ def _partition_dir(year, month) -> str:
     return f"year={y}/month={m}"
 
 
+def _utc(time: object) -> dt.datetime:
+    """A run time given as text or as a datetime; one without a zone is UTC."""
+    time = time if isinstance(time, dt.datetime) else dt.datetime.fromisoformat(str(time))
+    return time.astimezone(dt.timezone.utc) if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
+
+
 def append_clean_claims(spark: SparkSession, raw: DataFrame, run_ts: object, dataset_dir: str,
                         state_root: str) -> int:
     """Apply one run's newly landed claim rows to the clean claim dataset.
@@ -242,14 +256,15 @@ def append_clean_claims(spark: SparkSession, raw: DataFrame, run_ts: object, dat
     from claimsmith.operators.cleaning import shape_clean_claims
 
     last = versions.latest_commit(spark, state_root)
-    if last is not None and last.get("run_ts") is not None and str(last["run_ts"]) >= str(run_ts):
+    if last is not None and _utc(last["run_ts"]) >= _utc(run_ts):
         return 0
     state = None if last is None else spark.read.parquet(last["data"])
     incoming = prepared_claims(raw).withColumn("ingestion_ts", ts_literal(run_ts))
     both = incoming if state is None else state.unionByName(incoming)
     chosen = keep_latest(both, "claim_id", newest_source_first())
-    record = versions.commit(spark, state_root, chosen, {"run_ts": str(run_ts)})
-    new_state = spark.read.parquet(record["data"])
+    # The state is committed last: after a stop before that, the run is repeated from the old state.
+    data = versions.write_data(state_root, chosen)
+    new_state = spark.read.parquet(data)
 
     def parts(df: DataFrame) -> DataFrame:
         return df.select(F.year("claim_ts").cast("int").alias("year"), F.month("claim_ts").cast("int").alias("month"))
@@ -260,6 +275,7 @@ def append_clean_claims(spark: SparkSession, raw: DataFrame, run_ts: object, dat
         touched = touched.unionByName(parts(state.join(changed.select("claim_id"), "claim_id", "left_semi")))
     touched = [(r.year, r.month) for r in touched.distinct().collect()]
     if not touched:
+        versions.publish(spark, state_root, last, data, {"run_ts": str(run_ts)})
         return 0
     rows = shape_clean_claims(new_state, F.col("ingestion_ts"))
     keep = F.lit(False)
@@ -271,6 +287,7 @@ def append_clean_claims(spark: SparkSession, raw: DataFrame, run_ts: object, dat
     emptied = set(touched) - {(r.year, r.month) for r in written}
     for y, m in emptied:
         versions.remove_own_dir(spark, f"{dataset_dir}/{_partition_dir(y, m)}")
+    versions.publish(spark, state_root, last, data, {"run_ts": str(run_ts)})
     return n
 
 
@@ -280,13 +297,13 @@ def _overwrite_partitions(df: DataFrame, dataset_dir: str) -> int:
     obs = Observation("partition_rows")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     (
-        observed.repartition(*[F.col(c) for c in CLAIM_PARTITIONS])
+        salted_partitioning(observed, CLAIM_PARTITIONS, "claim_id", default_salt_buckets(df.sparkSession))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*CLAIM_PARTITIONS)
         .parquet(dataset_dir)
     )
-    return int(obs.get["rows"])
+    return observed_rows(obs)
 
 
 def run_times_between(spark: SparkSession, data_dir: str, runs: int) -> list[str]:

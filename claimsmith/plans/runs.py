@@ -17,7 +17,7 @@ from claimsmith.operators.cleaning import CLEAN_MEMBER_COLUMNS, latest_extract
 from claimsmith.operators.incremental import newer_than, upsert
 from claimsmith.operators.marts import FACT_COLUMNS
 from claimsmith.plans.clean_zone import RunFailed, run_clean_zone
-from claimsmith.plans.history import build_history
+from claimsmith.plans.history import build_history, read_history
 from claimsmith.plans.inputs import MEMBER_HISTORY_COLUMNS, MEMBER_TRACKED, default_run_ts, extract_rows
 from claimsmith.plans.warehouse import load_zone
 from claimsmith.session import ensure_utc, work_dir
@@ -61,7 +61,7 @@ def build_models(spark: SparkSession, zone_dir: str, state_dir: str) -> dict[str
     rows = extract_rows(clean_members.select(*CLEAN_MEMBER_COLUMNS))
     hist = build_history(spark, rows, f"{state_dir}/members_snapshot", "member_id", MEMBER_TRACKED,
                          MEMBER_HISTORY_COLUMNS)
-    snapshot = spark.read.parquet(hist["data"]).select(*MEMBER_HISTORY_COLUMNS)
+    snapshot = read_history(rows, hist, MEMBER_HISTORY_COLUMNS)
 
     current_providers = latest_extract(clean_providers)
     tables = {

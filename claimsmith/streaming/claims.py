@@ -106,29 +106,28 @@ def ingest_claim_files(
     rollup_root: str | None = None,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
-    stream_id: str = "claims",
 ) -> dict | None:
     """Process every landed file not yet seen, merge it into the fact (and roll-up), then stop.
 
     Returns the latest state commit.  Restarting with the same
-    ``checkpoint_dir`` resumes after the last processed files.
+    ``checkpoint_dir`` resumes after the last processed files.  A new
+    checkpoint counts its micro-batches anew, so they are told apart by it;
+    files that it reads again change nothing.
     """
     ensure_utc(spark)
+    stream_id = checkpoint_dir
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        last = versions.latest_commit(spark, state_root)
-        old_state = None if last is None else spark.read.parquet(last["data"])
         record = merge_into_fact(spark, state_root, batch, epoch, stream_id)
         if rollup_root is None:
             return
         roll_last = versions.latest_commit(spark, rollup_root)
         if _already_applied(roll_last, epoch, stream_id):
             return
-        if last is not None and last.get("epoch") == epoch and roll_last is not None:
-            # The state was committed for this epoch before a stop; diff against the version the roll-up saw.
+        # Compare with the state that the roll-up was made from, also after a stop between the two commits.
+        old_state = None
+        if roll_last is not None:
             old_state = spark.read.parquet(versions.commit_record(spark, state_root, roll_last["state_version"])["data"])
-        elif last is not None and last.get("epoch") == epoch:
-            old_state = None
         new_state = spark.read.parquet(record["data"])
         update_rollup(spark, rollup_root, old_state, new_state,
                       {"epoch": epoch, "stream": stream_id, "state_version": record["version"]})

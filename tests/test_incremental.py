@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimsmith.operators.incremental import newer_than, scd2_history, upsert
@@ -16,6 +17,9 @@ from claimsmith.plans.inputs import (
     provider_history_df,
 )
 from claimsmith.operators import quality
+from claimsmith.operators.marts import member_claims_daily
+from claimsmith.sources.feeds import read_claim_feed
+from claimsmith.streaming.claims import ingest_claim_files, streamed_fact, streamed_rollup
 from tests.compare import normalized
 
 
@@ -41,20 +45,19 @@ def test_upsert_rules(spark):
 
 def test_batch_merge_equals_closed_form(spark, sf001):
     root = tempfile.mkdtemp(prefix="fact-")
-    merged = facts.fact_claims_incremental(spark, sf001, fact_root=root, batches_per_commit=40)
+    merged = facts.fact_claims_incremental(spark, sf001, fact_root=root)
     _same(merged, incremental_fact_df(spark, sf001))
     # A re-run finds nothing pending and leaves the fact unchanged.
-    again = facts.fact_claims_incremental(spark, sf001, fact_root=root, batches_per_commit=40)
+    again = facts.fact_claims_incremental(spark, sf001, fact_root=root)
     _same(again, merged)
 
 
 def test_batch_merge_one_by_one_prefix(spark, sf001):
-    """Per-batch commits over the first landings equal one grouped commit over them."""
+    """The fact over the first landings equals their closed form."""
     raw = spark.read.parquet(f"{sf001}/claim_feed.parquet")
     tenth = raw.select("landed_ts").distinct().orderBy("landed_ts").limit(12).agg(F.max("landed_ts")).first()[0]
     cutoff = tenth.strftime("%Y-%m-%d %H:%M:%S.%f")
-    one = facts.fact_claims_incremental(spark, sf001, fact_root=tempfile.mkdtemp(), batches_per_commit=1,
-                                        landed_until=cutoff)
+    one = facts.fact_claims_incremental(spark, sf001, fact_root=tempfile.mkdtemp(), landed_until=cutoff)
     _same(one, incremental_fact_df(spark, sf001, cutoff))
 
 
@@ -114,3 +117,39 @@ def test_append_equals_full_clean(spark, sf001):
     _same(out.drop("ingestion_ts"), full)
     stamps = {r[0] for r in out.select(F.date_format("ingestion_ts", "yyyy-MM-dd HH:mm:ss.SSSSSS")).distinct().collect()}
     assert stamps <= set(runs)
+
+
+def test_fact_resumes_after_the_last_committed_batch(spark, sf001):
+    root = tempfile.mkdtemp(prefix="fact-")
+    raw = read_claim_feed(spark, sf001)
+    first = facts.apply_landed_batches(spark, raw, root, stop_after=5)
+    assert first["version"] == 5
+    _same(facts.committed_fact(spark, first), incremental_fact_df(spark, sf001, first["through"]))
+    rest = facts.apply_landed_batches(spark, raw, root, compact_after=1)
+    landings = raw.select("landed_ts").distinct().count()
+    assert rest["version"] == landings + 1 and len(rest["parts"]) == 1
+    _same(facts.committed_fact(spark, rest), incremental_fact_df(spark, sf001))
+
+
+def test_append_repeats_a_run_that_stopped_before_its_commit(spark, sf001, monkeypatch):
+    runs = clean_zone.run_times_between(spark, sf001, 2)
+    root = tempfile.mkdtemp(prefix="append-")
+    whole = clean_zone.clean_claims_append(spark, sf001, runs, tempfile.mkdtemp(prefix="append-"))
+    clean_zone.clean_claims_append(spark, sf001, runs[:1], root)
+    with monkeypatch.context() as m:
+        m.setattr(clean_zone.versions, "publish", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            clean_zone.clean_claims_append(spark, sf001, runs, root)
+    _same(clean_zone.clean_claims_append(spark, sf001, runs, root), whole)
+
+
+def test_a_new_checkpoint_merges_its_files(spark, sf001):
+    root = tempfile.mkdtemp(prefix="stream-")
+    feed = read_claim_feed(spark, sf001)
+    middle = F.lit(facts.landing_midpoint(spark, sf001)).cast("timestamp")
+    for name, part in (("a", feed.filter(F.col("landed_ts") <= middle)), ("b", feed.filter(F.col("landed_ts") > middle))):
+        part.write.parquet(f"{root}/{name}")
+        ingest_claim_files(spark, f"{root}/{name}", f"{root}/state", f"{root}/checkpoint-{name}", f"{root}/rollup")
+    fact = streamed_fact(spark, f"{root}/state")
+    _same(fact, incremental_fact_df(spark, sf001))
+    _same(streamed_rollup(spark, f"{root}/rollup"), member_claims_daily(fact))
