@@ -82,7 +82,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             # A word that occurs in no other line leads to no partner.
             keep = (place < prefix[owner]) & (often[order] > 1) & (n[owner] <= SMALL)
             # Long lines share rare words by chance, so they meet at groups of words instead (too few groups: odds below 1e-15).
-            entry, line, _ = index_entries(values, offsets, per_cent, 0, often <= 1, least_band=1)
+            entry, line, _ = index_entries(values, offsets, per_cent, 0, often, least_band=1)
             word, at, line = (np.concatenate(x) for x in ((values[order][keep].view(np.int64), entry), (place[keep], np.zeros_like(line)), (owner[keep], line)))
             by_line = np.argsort(line, kind="stable")
             rare = pa.StructArray.from_arrays([pa.array(word[by_line]), pa.array(at[by_line].astype(np.int32))], ["word", "at"])

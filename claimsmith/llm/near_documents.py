@@ -64,13 +64,14 @@ def differences(n: np.ndarray, per_cent: int) -> np.ndarray:
     return (n + largest) * (100 - per_cent) // (100 + per_cent)
 
 
-def index_entries(values: np.ndarray, offsets: np.ndarray, per_cent: int, seed: int, alone: np.ndarray | None = None, least_band: int = 0) -> tuple[np.ndarray, np.ndarray, bool]:
+def index_entries(values: np.ndarray, offsets: np.ndarray, per_cent: int, seed: int, often: np.ndarray | None = None, least_band: int = 0) -> tuple[np.ndarray, np.ndarray, bool]:
     """Index hashes with the number of their set.  The last value tells whether too few segments of a set were in use.
 
     Sets belong to bands of doubling size, each with its own number of
     segments.  A set that may have a partner in the next band is indexed in both.
-    Entries with a member that is known to stand in no other set (``alone``)
-    lead nowhere and are left out, as are bands below ``least_band``.
+    ``often`` tells how many times each member occurs in all sets: subsets then
+    go by their rarest member instead of their size, and those with a member
+    that occurs once lead nowhere and are left out.  So are bands below ``least_band``.
     """
     n = np.diff(offsets)
     band = np.ceil(np.log2(np.maximum(n, SMALL) / SMALL)).astype(np.int64)
@@ -91,16 +92,16 @@ def index_entries(values: np.ndarray, offsets: np.ndarray, per_cent: int, seed:
         owner, segment, value = owner[order], segment[order], ta.mix(value[order] + np.uint64(seed))
         first = np.flatnonzero(np.append(True, (segment[1:] != segment[:-1]) | (owner[1:] != owner[:-1])))
         count = np.diff(np.append(first, len(owner)))
-        useless = np.zeros(len(first), bool) if alone is None else np.logical_or.reduceat(alone[member][order], first)
+        cost = -count if often is None else np.minimum.reduceat(often[member][order].astype(np.int64), first)
         owner = owner[first]
         entry = ta.mix(np.add.reduceat(value, first) + segment[first] * np.uint64(0x9E3779B97F4A7C15) + bands[chosen][owner].astype(np.uint64))
-        order = np.lexsort((entry, -count, owner))
-        owner, entry, useless = owner[order], entry[order], useless[order]
+        order = np.lexsort((entry, cost, owner))
+        owner, entry, cost = owner[order], entry[order], cost[order]
         begin = np.searchsorted(owner, np.arange(len(chosen)))
         needed = differences(size, per_cent) + 1
         crowded |= bool((np.diff(np.append(begin, len(owner))) < needed).any())
         keep = np.arange(len(owner)) - begin[owner] < needed[owner]
-        keep &= ~useless
+        keep &= cost != 1
         entries.append(entry[keep].view(np.int64))
         sets.append(chosen[owner[keep]])
     if not entries:
