@@ -38,9 +38,10 @@ class BenchmarkIndex:
         self.tables = {}
         for length in sorted({*np.minimum(counts[counts > 0], window).tolist()}):
             texts_of_length = (counts >= length) if length == window else counts == length
-            at = fingerprints(hashes, self.words.offsets, length)
+            gram = gram_size(length, window)
+            at = fingerprints(hashes, self.words.offsets, length, gram)
             at = at[texts_of_length[self.owner[at]]]
-            prints = hashes.grams(gram_size(length, window))[at]
+            prints = hashes.grams(gram)[at]
             order = np.argsort(prints, kind="stable")
             self.tables[length] = prints[order], at[order]
 
@@ -50,9 +51,8 @@ def gram_size(length: int, window: int) -> int:
     return (length + 1) // 2 if length == window else length
 
 
-def fingerprints(hashes: ta.PrefixHash, offsets: np.ndarray, length: int, gram: int | None = None) -> np.ndarray:
+def fingerprints(hashes: ta.PrefixHash, offsets: np.ndarray, length: int, gram: int) -> np.ndarray:
     """Where the least gram of each run of ``length`` words within a text starts."""
-    gram = gram or (length + 1) // 2
     anchor = ta.sliding_argmin(hashes.grams(gram), length - gram + 1)
     start = np.arange(len(anchor))
     inside = start + length <= offsets[1:][ta.owners(offsets)[: len(anchor)]]

@@ -62,6 +62,8 @@ def test_tokens_equal_the_library_and_decode(spark):
 
 def test_benchmark_passages(spark, docs, texts):
     items = [(1, texts[0][1][40:400]), (2, "w0é"), (3, texts[4][1].upper()), (4, None), (5, "!!"), (1, "zz zz")]
+    # Items shorter than a window, of 2 to 12 words; the last one ends the benchmark.
+    items += [(10 + n, " ".join(split(texts[8][1])[5 * n : 6 * n])) for n in range(2, 13)]
     word = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     windows = {}
     for item, text in items:
