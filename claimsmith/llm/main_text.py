@@ -5,7 +5,7 @@ shows the same content in the same layout on many pages has little entropy
 and so little importance: it belongs to the template.  Each page loses the
 branches of low importance, and those whose element names or classes say
 that they are menus, adverts and the like, which also serves hosts with too
-few pages to compare.
+few pages to compare.  A branch that is or holds an article is never lost.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ _MARKS = set(
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Elements that hold main text by definition, and a path that leads to or through one.
+_ARTICLES = {"article", "main"}
+_ARTICLE_PATH = r"/(article|main)([./]|$)"
 #: Pages that must show a node before its entropy says anything.
 LEAST_PAGES = 8
 #: Nodes below this importance are template.
@@ -45,29 +48,59 @@ LEAST_IMPORTANCE = 0.2
 _PRESENTATION = 0.1
 
 
+class _Element:
+    """An open or closed element of a page."""
+
+    __slots__ = ("name", "kind", "parent", "children", "aside", "in_article", "has_article", "path")
+
+    def __init__(self, name: str, kind: str, parent: _Element | None):
+        # These two have a meaning in paths, and some class names hold them.
+        self.name, self.kind, self.parent = name, kind.replace("/", "_").replace("!", "_"), parent
+        self.children: list[str] = []
+        self.aside = False
+        self.has_article = name in _ARTICLES
+        self.in_article = self.has_article or parent is not None and parent.in_article
+        self.path: str | None = None if parent else ""
+        if self.has_article:
+            while parent is not None and not parent.has_article:
+                parent.has_article = True
+                parent = parent.parent
+
+    def full_path(self) -> str:
+        """The kinds of all elements down to this one; only final once the page is read."""
+        above, element = [], self
+        while element.path is None:
+            above.append(element)
+            element = element.parent
+        path = element.path
+        for element in reversed(above):
+            path = element.path = f"{path}/{element.kind}{'!' if element.aside and not element.has_article else ''}"
+        return path
+
+
 def blocks(page: str, layouts: list[tuple[str, int]] | None = None) -> list[tuple[str, str]]:
     """The text blocks of a page in order, each with the path of its element.
 
     A path names the open elements with their classes; parts that are no main
-    text by name are marked with ``!``.  Character references are decoded and
-    white space is reduced to single spaces.  ``layouts`` receives the path
-    of each element with a hash of the kinds of its children.
+    text by name are marked with ``!``, unless they hold an article.  Character
+    references are decoded and white space is reduced to single spaces.
+    ``layouts`` receives the path of each element with a hash of the kinds of
+    its children.
     """
-    found, text = [], []
-    stack: list[tuple[str, str, list[str]]] = [("", "", [])]
+    found: list[tuple[_Element, str]] = []
+    text: list[str] = []
+    stack, closed = [_Element("", "", None)], []
     at, end = 0, len(page)
 
     def flush() -> None:
         block = " ".join(entities.unescape("".join(text)).split())
         text.clear()
         if block:
-            found.append((stack[-1][1], block))
+            found.append((stack[-1], block))
 
     def close(depth: int) -> None:
-        while len(stack) > depth:
-            _, path, children = stack.pop()
-            if layouts is not None:
-                layouts.append((path, zlib.crc32(" ".join(children).encode("utf-8", "surrogatepass"))))
+        closed.extend(reversed(stack[depth:]))
+        del stack[depth:]
 
     while at < end:
         tag = _TAG.search(page, at)
@@ -89,28 +122,30 @@ def blocks(page: str, layouts: list[tuple[str, int]] | None = None) -> list[tupl
             text.append(" ")
         elif tag[1]:
             flush()
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
             if depth:
                 close(depth)
         else:
             flush()
             # Items end where the next begins; a paragraph ends at any other block.
-            if name in ("li", "tr", "td", "th", "dt", "dd", "option") and stack[-1][0] == name or stack[-1][0] == "p":
+            if name in ("li", "tr", "td", "th", "dt", "dd", "option") and stack[-1].name == name or stack[-1].name == "p":
                 close(len(stack) - 1)
             if name in _VOID:
                 continue
             words = [w for m in _NAMES.finditer(tag[3]) for w in (m[1] or m[2] or m[3] or "").split()]
-            inside = stack[-1][1]
-            aside = name in _ASIDE or name == "header" and "/article" not in inside and "/main" not in inside
-            if name not in ("html", "body", "article", "main"):
-                aside = aside or any(p.lower() in _MARKS for w in words for p in _PARTS.findall(w))
-            kind = ".".join([name, *words])
-            if not stack[-1][2] or stack[-1][2][-1] != kind:
-                stack[-1][2].append(kind)
-            stack.append((name, f"{inside}/{kind}{'!' if aside else ''}", []))
+            element = _Element(name, ".".join([name, *words]), stack[-1])
+            element.aside = name in _ASIDE or name == "header" and not element.in_article
+            if name not in ("html", "body"):
+                element.aside = element.aside or any(p.lower() in _MARKS for w in words for p in _PARTS.findall(w))
+            siblings = stack[-1].children
+            if not siblings or siblings[-1] != element.kind:
+                siblings.append(element.kind)
+            stack.append(element)
     flush()
     close(1)
-    return found
+    if layouts is not None:
+        layouts.extend((e.full_path(), zlib.crc32(" ".join(e.children).encode("utf-8", "surrogatepass"))) for e in closed)
+    return [(element.full_path(), block) for element, block in found]
 
 
 def style_trees(pages: DataFrame, html_col: str = "html", host_col: str = "host") -> DataFrame:
@@ -154,6 +189,8 @@ def template_paths(nodes: list[dict]) -> tuple[str, ...]:
     """The paths of a site whose whole branches are template."""
     content: dict[str, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
     layout = {}
+    # An article is main text even where many pages show the same one.
+    articles: set[str] = set()
     for node in nodes:
         full = math.log(max(node["pages"], 2))
         if not node["content"]:
@@ -165,11 +202,11 @@ def template_paths(nodes: list[dict]) -> tuple[str, ...]:
             branch[0] += node["weight"] - node["shared"] / full
             branch[1] += node["weight"]
             branch[2] = max(branch[2], node["pages"])
-    # An article is main text even where many pages show the same one.
-    articles = [path for path in content if path.endswith(("/article", "/main"))]
+        if re.search(_ARTICLE_PATH, node["path"]):
+            articles.update("/".join(steps[:i]) for i in range(2, len(steps) + 1))
     low = []
     for path, (important, weight, pages) in content.items():
-        if any(a.startswith(path) or path.startswith(a) for a in articles):
+        if path in articles:
             continue
         shown, entropy = layout.get(path, (pages, 0.0))
         if shown >= LEAST_PAGES and _PRESENTATION * entropy + (1 - _PRESENTATION) * important / max(weight, 1) < LEAST_IMPORTANCE:

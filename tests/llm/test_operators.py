@@ -186,6 +186,15 @@ def test_main_text_without_template(spark):
     assert got == {i: f"T {i}\nText& {i} more\nlast {i}" for i in range(12)} | {12: "", 13: "ab"}
 
 
+def test_main_text_keeps_articles(spark):
+    # Made-up pages: the same article on many of them, in wrappers whose names speak of other parts.
+    article = '<article class="post !p-0 w-1/2" id="post-7"><header><h1>Title</h1></header><p>Same text<div class="share">no</div></article>'
+    page = f'<form><div class="has-sidebar"><div class="wide">{article}</div><div class="sidebar">no</div></div></form><div>Our site, since 1999</div>'
+    rows = [(i, f"http://s.example/{i}", page) for i in range(40)] + [(40, "http://t.example/", page.replace("article", "main"))]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: "Title\nSame text" for i in range(40)} | {40: "Title\nSame text\nOur site, since 1999"}
+
+
 def test_toxicity_on_unseen_spellings():
     rng = random.Random(5)
     # Made-up labelled texts: toxic ones hold an invented insult in one of many endings.
