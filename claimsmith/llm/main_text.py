@@ -11,11 +11,11 @@ few pages to compare.  A branch that is or holds an article is never lost.
 from __future__ import annotations
 
 import html as entities
-import math
 import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -148,11 +148,11 @@ def blocks(page: str, layouts: list[tuple[str, int]] | None = None) -> list[tupl
     return [(element.full_path(), block) for element, block in found]
 
 
-def style_trees(pages: DataFrame, html_col: str = "html", host_col: str = "host") -> DataFrame:
-    """One row per host: ``nodes``, the paths of its merged pages with importance and weight.
+def template_branches(pages: DataFrame, html_col: str = "html", host_col: str = "host") -> DataFrame:
+    """One row (host, path) for each branch of a host's merged pages that is template.
 
     A text on n of a node's m pages has the importance 1 - log n / log m; a
-    node's content importance is the mean over its characters.  Its
+    branch's content importance is the mean over its characters.  Its
     presentation importance is the entropy of its children's layouts.
     """
     ship_package(pages.sparkSession)
@@ -182,43 +182,28 @@ def style_trees(pages: DataFrame, html_col: str = "html", host_col: str = "host"
         F.sum("n").alias("pages"), F.sum(F.col("n") * F.col("size")).alias("weight"),
         F.sum(F.col("n") * F.col("size") * log_n).alias("shared"),
     )
-    return nodes.groupBy("host").agg(F.collect_list(F.struct("path", "content", "pages", "weight", "shared")).alias("nodes"))
-
-
-def template_paths(nodes: list[dict]) -> tuple[str, ...]:
-    """The paths of a site whose whole branches are template."""
-    content: dict[str, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
-    layout = {}
-    # An article is main text even where many pages show the same one.
-    articles: set[str] = set()
-    for node in nodes:
-        full = math.log(max(node["pages"], 2))
-        if not node["content"]:
-            layout[node["path"]] = node["pages"], 1 - node["shared"] / max(node["weight"], 1) / full
-            continue
-        steps = node["path"].split("/")
-        for i in range(2, len(steps) + 1):
-            branch = content["/".join(steps[:i])]
-            branch[0] += node["weight"] - node["shared"] / full
-            branch[1] += node["weight"]
-            branch[2] = max(branch[2], node["pages"])
-        if re.search(_ARTICLE_PATH, node["path"]):
-            articles.update("/".join(steps[:i]) for i in range(2, len(steps) + 1))
-    low = []
-    for path, (important, weight, pages) in content.items():
-        if path in articles:
-            continue
-        shown, entropy = layout.get(path, (pages, 0.0))
-        if shown >= LEAST_PAGES and _PRESENTATION * entropy + (1 - _PRESENTATION) * important / max(weight, 1) < LEAST_IMPORTANCE:
-            low.append(path)
-    return tuple(low)
+    # Each node counts for all branches that hold it, but its layout only for its own.
+    full = F.log(F.greatest("pages", F.lit(2)).cast("double"))
+    steps, layout = F.split("path", "/"), ~F.col("content")
+    depths = F.when(F.col("content"), F.sequence(F.lit(2), F.size(steps))).otherwise(F.array(F.size(steps)))
+    branches = nodes.where("path <> ''").select("*", full.alias("full"), F.explode(depths).alias("depth"))
+    branches = branches.groupBy("host", F.array_join(F.slice(steps, 1, F.col("depth")), "/").alias("path")).agg(
+        F.sum(F.when(F.col("content"), F.col("weight") - F.col("shared") / F.col("full"))).alias("important"),
+        F.sum(F.when(F.col("content"), F.col("weight"))).alias("weight"),
+        F.coalesce(F.max(F.when(layout, F.col("pages"))), F.max("pages")).alias("pages"),
+        F.coalesce(F.max(F.when(layout, 1 - F.col("shared") / F.greatest("weight", F.lit(1)) / F.col("full"))), F.lit(0.0)).alias("entropy"),
+        # An article is main text even where many pages show the same one.
+        F.max(F.col("content") & F.col("path").rlike(_ARTICLE_PATH)).alias("article"),
+    )
+    importance = _PRESENTATION * F.col("entropy") + (1 - _PRESENTATION) * F.col("important") / F.greatest("weight", F.lit(1))
+    return branches.where(~F.col("article") & (F.col("pages") >= LEAST_PAGES) & (importance < LEAST_IMPORTANCE)).select("host", "path")
 
 
-def main_text(page: str | None, template: tuple[str, ...] = ()) -> str:
+def main_text(page: str | None, template: Collection[str] = ()) -> str:
     """The blocks of a page outside its site's template, one per line."""
-    kept = []
+    kept, template = [], frozenset(template)
     for path, text in blocks(page or ""):
-        if "!" not in path and not any(path == t or path.startswith(t + "/") for t in template):
+        if "!" not in path and template.isdisjoint(accumulate(path.split("/"), "{}/{}".format)):
             kept.append(text)
     return "\n".join(kept)
 
@@ -231,19 +216,11 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     ship_package(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     hosted = pages.withColumn("__host", host)
-    trees = staged(_with_templates(style_trees(hosted, html_col, "__host")), "site-templates").withColumnsRenamed({"host": "__host", "template": "__template"})
+    templates = template_branches(hosted, html_col, "__host").groupBy(F.col("host").alias("__host")).agg(F.collect_list("path").alias("__template"))
+    templates = staged(templates, "site-templates")
 
     @F.arrow_udf("string")
     def text_of(html: pa.Array, template: pa.Array) -> pa.Array:
-        return pa.array([main_text(h, tuple(t or ())) for h, t in zip(html.to_pylist(), template.to_pylist())], pa.string())
-
-    return hosted.join(trees, "__host", "left").withColumn(to, text_of(F.col(html_col), F.col("__template"))).drop("__host", "__template")
-
-
-def _with_templates(trees: DataFrame) -> DataFrame:
-    """Hosts that have template branches, with their paths."""
-    @F.arrow_udf("array<string>")
-    def template(nodes: pa.Array) -> pa.Array:
-        return pa.array([template_paths(n) for n in nodes.to_pylist()], pa.list_(pa.string()))
+        return pa.array([main_text(h, t or ()) for h, t in zip(html.to_pylist(), template.to_pylist())], pa.string())
 
-    return trees.select("host", template("nodes").alias("template")).where(F.size("template") > 0)
+    return hosted.join(templates, "__host", "left").withColumn(to, text_of(F.col(html_col), F.col("__template"))).drop("__host", "__template")

@@ -195,6 +195,13 @@ def test_main_text_keeps_articles(spark):
     assert got == {i: "Title\nSame text" for i in range(40)} | {40: "Title\nSame text\nOur site, since 1999"}
 
 
+def test_template_branches_of_changing_names(spark):
+    # Made-up pages: each has a class of its own, so only branches that many pages show are worth a row.
+    page = '<div class="post-{0}"><p>Own text {0}</div><div class="about">Our site, since 1999</div>'
+    rows = spark.createDataFrame([(page.format(i), "s.example") for i in range(60)], "html string, host string")
+    assert main_text.template_branches(rows).collect() == [("s.example", "/div.about")]
+
+
 def test_toxicity_on_unseen_spellings():
     rng = random.Random(5)
     # Made-up labelled texts: toxic ones hold an invented insult in one of many endings.
