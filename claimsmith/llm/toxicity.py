@@ -104,12 +104,18 @@ class ToxicityModel:
         self.vectors = np.zeros((1 << TABLE_BITS, DIMENSIONS), np.float32)
         self.softmax = rng.normal(0, 1, (DIMENSIONS, 2)).astype(np.float32)
         self.bias = np.zeros(2, np.float32)
+        self.trained = False
 
     def toward(self) -> np.ndarray:
         return (self.vectors @ (self.softmax[:, 1] - self.softmax[:, 0])).astype(np.float64)
 
     def fit(self, texts: pa.Array, labels: np.ndarray, steps: int = 150, rate: float = 0.2, decay: float = 0.01) -> ToxicityModel:
-        """Train on whole texts labelled 0 or 1, by Adam steps over all of them together."""
+        """Train on whole texts labelled 0 or 1, by Adam steps over all of them together.
+
+        Texts of one label only, or without a common word, teach nothing and leave the model untrained.
+        """
+        if len(np.unique(labels)) < 2:
+            return self
         counts, hashes = [], []
         for part in ta.text_slices(texts):
             words = word_grams(part).words
@@ -172,10 +178,16 @@ class ToxicityModel:
                 mean[at] += 0.1 * (g - mean[at])
                 square[at] += 0.01 * (g * g - square[at])
                 p[at] -= rate * (mean[at] / (1 - 0.9 ** (step + 1))) / (np.sqrt(square[at] / (1 - 0.99 ** (step + 1))) + 1e-9)
+        self.trained = True
         return self
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The chance that each text is toxic, from 0 to 1; a text without words scores by the bias alone."""
+        """The chance that each text is toxic, from 0 to 1; a text without words scores by the bias alone.
+
+        An untrained model has nothing against any text and scores 0.
+        """
+        if not self.trained:
+            return np.zeros(len(texts))
         toward, out = self.toward(), [np.zeros(0)]
         for part in ta.text_slices(texts):
             grams = word_grams(part)
@@ -187,8 +199,8 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Fit a model on the labelled documents, or on ``rows`` of them drawn by a hash of the id if there are more.
 
-    Rows with a null id, text or label teach nothing.  Without any labelled
-    document the model scores every text 0.5.
+    Rows with a null id, text or label teach nothing.  Without labelled
+    documents of both kinds the model scores every text 0.
     """
     drawn = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("_label"))
     drawn = drawn.dropDuplicates([id_col]).orderBy(F.xxhash64(id_col), id_col).limit(rows)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from claimsmith.llm import archives, components, decontamination, embeddings, lines, main_text, near_documents, passages, substrings, tokens, toxicity
 
 SCHEMA = "doc_id bigint, text string, row_id string"
@@ -230,3 +231,9 @@ def test_empty_tables(spark):
         assert f(docs).count() == 0
     assert embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
     assert toxicity.score(docs, toxicity.train(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))).count() == 0
+
+
+@pytest.mark.parametrize("labels", [[], [(1, None)], [(i, 1) for i in range(40)]])
+def test_toxicity_stage_keeps_all_without_usable_labels(spark, docs, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == docs.count()
