@@ -22,8 +22,6 @@ from claimsmith.llm.components import connected_components, in_blocks, least_rea
 from claimsmith.llm.near_documents import SMALL, index_entries, parities, set_keys
 from claimsmith.llm.staging import join_by_row, ship_package, staged, with_row_ids
 
-#: Shorter lines, such as headings, are never removed and remove nothing.
-LEAST_WORDS = 5
 #: Cells in which word frequencies are counted, as a power of two; words of one cell only blur the order.
 FREQUENCY_BITS = 21
 #: Lines of a cluster that are compared in one task.
@@ -47,15 +45,15 @@ def line_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return values, np.append(first, len(line)), text[first], number
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", per_cent: int = 80, least_words: int = LEAST_WORDS, to: str = "kept") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", per_cent: int = 80, to: str = "kept") -> DataFrame:
     """``docs`` plus the struct ``to``: text without repeated lines, n_lines, n_removed.
 
     A line goes if an earlier line is similar: its document has a smaller id,
     or it stands above in the same one.  Similar means that of the distinct
     words of both at least ``per_cent`` hundredths are shared, without regard
     to the case of A to Z.  Whether the earlier line goes too doesn't matter.
-    Lines of fewer than ``least_words`` distinct words stay.  A null text has
-    no lines and stays null; documents without an id come last.
+    Lines without words stay.  A null text has no lines and stays null;
+    documents without an id come last.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -81,6 +79,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             prefix = n - (n * per_cent + 99) // 100 + 1
             # A word that occurs in no other line leads to no partner.
             keep = (place < prefix[owner]) & (often[order] > 1) & (n[owner] <= SMALL)
+            # Where one more word is too great a difference, only equal sets are similar, and those share a key.
+            keep &= (n * 100 >= (n + 1) * per_cent)[owner]
             # Long lines share rare words by chance, so they meet at groups of words instead (too few groups: odds below 1e-15).
             entry, line, _ = index_entries(values, offsets, per_cent, 0, often, least_band=1)
             word, at, line = (np.concatenate(x) for x in ((values[order][keep].view(np.int64), entry), (place[keep], np.zeros_like(line)), (owner[keep], line)))
@@ -91,8 +91,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             bit = np.uint64(1) << (values & np.uint64(63))
             parity = np.bitwise_xor.reduceat(bit, offsets[:-1]).view(np.int64) if len(n) else np.zeros(0, np.int64)
             columns = [ids, places, number.astype(np.int32), set_keys(values, offsets), n.astype(np.int32), parity]
-            rows = pa.RecordBatch.from_arrays([*map(pa.array, columns), prefixes], ["row_id", "place", "line", "key", "n", "parity", "rare"])
-            yield rows.filter(pa.array(n >= least_words))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), prefixes], ["row_id", "place", "line", "key", "n", "parity", "rare"])
 
     schema = "row_id bigint, place bigint, line int, key bigint, n int, parity bigint, rare array<struct<word:bigint,at:int>>"
     lines = staged(texts.mapInArrow(describe, schema), "lines")

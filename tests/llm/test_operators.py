@@ -128,13 +128,19 @@ def test_repeated_lines(docs, texts):
         kept = []
         for line in [] if r.text is None else r.text.split("\n"):
             own = set(split(lower(line)))
-            if len(own) < 5 or not any(100 * len(own & s) >= 80 * len(own | s) for s in seen):
+            if not own or not any(100 * len(own & s) >= 80 * len(own | s) for s in seen):
                 kept.append(line)
-            if len(own) >= 5:
+            if own:
                 seen.append(own)
         assert r.kept.text == (None if r.text is None else "\n".join(kept))
 
 
+def test_repeated_short_lines(spark):
+    rows = [(1, "All rights reserved.\n\n한국어문장입니다\nfour plain words here\none two three"), (2, "한국어문장입니다\n\nall  rights reserved.\nfour plain words here too\none two four\nx x x"), (3, "x\n")]
+    got = {r.doc_id: r.kept.text for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "\none two four\nx x x", 3: ""}
+
+
 def test_near_duplicate_groups(docs, texts):
     sets = []
     for _, text, _ in texts:
