@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsmith.llm import archives, decontamination, lines, main_text, passages, substrings, tokens, toxicity
+from claimsmith.llm import archives, decontamination, languages, lines, main_text, negatives, passages, phrases, substrings, tokens, toxicity
 from claimsmith.llm.embeddings import near_duplicate_vectors
 from claimsmith.llm.near_documents import near_duplicate_groups
 from claimsmith.llm.staging import read_table, staged
@@ -109,3 +109,23 @@ def line_removal(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Link all embeddings with a cosine of 0.95 or more."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings", "vec_id", "embedding"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, among all embeddings; labels of every seventh are shifted as noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, folder, "embeddings", "vec_id", "label", "embedding").withColumn("label", label)
+    return negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0, "vec_id", "label", "embedding")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words that hold together best in each language."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents", "text", "lang"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by models that never see the held-out quarter."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text", "lang")
+    models = languages.train(docs.where(~held_out("doc_id")))
+    found = languages.identify(docs.drop("lang"), models, to="found")
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score", "found.bits", "found.known")

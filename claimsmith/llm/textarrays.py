@@ -119,14 +119,18 @@ def find_words(data: np.ndarray, offsets: np.ndarray, members: np.ndarray, lower
     """Split texts into maximal runs of the bytes marked in ``members``."""
     if lower:
         data = LOWER[data]
-    inside = members[data]
-    first = np.zeros(len(data) + 1, bool)
+    return split_symbols(members[data], offsets, _BYTE_VALUES[data])
+
+
+def split_symbols(inside: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> Words:
+    """The maximal runs of symbols that are ``inside``; a word's hash follows from the ``values`` of its symbols."""
+    first = np.zeros(len(inside) + 1, bool)
     first[offsets] = True
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1] | first[1:-1]
     stops[:-1] &= ~inside[1:] | first[1:-1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    hashes = PrefixHash(_BYTE_VALUES[data]).runs(starts, ends)
+    hashes = PrefixHash(values).runs(starts, ends)
     return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
