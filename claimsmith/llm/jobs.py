@@ -34,8 +34,7 @@ def contaminated(found: str) -> Column:
 def token_round_trip(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Encode every document and decode it again: token count and digests of the ids and of the decoded text."""
     pieces = tokens.Pieces(tokens.read_model(model))
-    docs = tokens.encode(read_table(spark, folder, "documents", "doc_id", "text"), pieces).drop("text")
-    docs = tokens.decode(docs, pieces)
+    docs = tokens.encode(read_table(spark, folder, "documents", "doc_id", "text"), pieces, decoded="decoded")
     return docs.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

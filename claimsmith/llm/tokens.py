@@ -17,17 +17,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from claimsmith.llm import textarrays as ta
 from claimsmith.llm.staging import ship_package
 
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 _NEVER = np.int64(1) << 62
 #: Words whose ids a worker keeps at a time.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+#: Bytes of text that are encoded, and handed on, at once.
+SLICE_BYTES = 1 << 20
+_NO_IDS = np.zeros(0, np.int32)
 
 
 def read_model(path: str | None = None) -> list[tuple[str, float, str]]:
@@ -248,21 +253,29 @@ def _decode_bytewise(text: bytes) -> str:
     return "".join(out)
 
 
-def encode(df: DataFrame, pieces: Pieces, text_col: str = "text", to: str = "token_ids") -> DataFrame:
-    """``df`` plus the token ids of each whole text; a null or empty text has an empty list."""
+def encode(df: DataFrame, pieces: Pieces, text_col: str = "text", to: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """``df`` plus the token ids of each whole text; a null or empty text has an empty list.
+
+    With ``decoded`` the text that the ids stand for is added under that name,
+    by the same workers.  Texts of any length are encoded whole, and rows that
+    repeat are encoded each time.  Columns that have one of the new names already are replaced.
+    """
     ship_package(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(pieces)
-
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def token_ids(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in parts:
-            texts = texts.tolist()
-            out = []
-            for at in range(0, len(texts), 256):
-                out += shared.value.encode(texts[at : at + 256])
-            yield pd.Series(out, dtype=object)
-
-    return df.withColumn(to, token_ids(F.col(text_col)))
+    kept = [c for c in df.columns if c not in (to, decoded)]
+    new = [StructField(to, ArrayType(IntegerType()))] + ([StructField(decoded, StringType())] if decoded else [])
+    names = [*kept, *(f.name for f in new)]
+
+    def tokens(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in ta.slices(parts, text_col, SLICE_BYTES):
+            ids = shared.value.encode(part.column(text_col).to_pylist())
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            columns = [part.column(c) for c in kept] + [pa.ListArray.from_arrays(ends, np.concatenate([_NO_IDS, *ids]))]
+            if decoded:
+                columns.append(pa.array([shared.value.decode(i) for i in ids], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return df.select(*dict.fromkeys([*kept, text_col])).mapInArrow(tokens, StructType([df.schema[c] for c in kept] + new))
 
 
 def decode(df: DataFrame, pieces: Pieces, ids_col: str = "token_ids", to: str = "decoded") -> DataFrame:

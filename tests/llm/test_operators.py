@@ -55,10 +55,13 @@ def test_tokens_equal_the_library_and_decode(spark):
     rows = ["", " ", "  a  b ", "a\tb\r\n", "<s> </s>", "x\x00y", "한국 𝒳", "▁", " " * 37, "ab" * 300, "12345", None]
     rows += ["".join(rng.choice("ab \n=aeiou-_.,;01é中▁then") for _ in range(rng.randrange(60))) for _ in range(500)]
     pieces = tokens.Pieces(tokens.read_model(path))
-    df = tokens.decode(tokens.encode(spark.createDataFrame([(t,) for t in rows], "text string"), pieces), pieces)
-    for r in df.collect():
-        expected = library.encode(r.text or "")
-        assert (r.token_ids, r.decoded) == (expected, library.decode(expected))
+    docs = spark.createDataFrame([(t, "clash", i) for i, t in enumerate(rows)], "text string, decoded string, n long")
+    for df in (tokens.decode(tokens.encode(docs, pieces), pieces), tokens.encode(docs, pieces, decoded="decoded")):
+        assert sorted(df.columns) == ["decoded", "n", "text", "token_ids"] and df.count() == len(rows)
+        for r in df.collect():
+            expected = library.encode(r.text or "")
+            assert (r.text, r.token_ids, r.decoded) == (rows[r.n], expected, library.decode(expected))
+    assert tokens.encode(docs.limit(0), pieces, decoded="decoded").count() == 0
 
 
 def test_benchmark_passages(spark, docs, texts):
