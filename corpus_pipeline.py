@@ -49,7 +49,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add each document's token ids, their number, and whether they decode to the very same text."""
     pieces = tokens.Pieces(tokens.read_model())
-    encoded = tokens.decode(tokens.encode(docs, pieces), pieces, to="__decoded")
+    encoded = tokens.encode(docs, pieces, decoded="__decoded")
     same = F.col("__decoded") == F.coalesce("text", F.lit(""))
     return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "decodes": same}).drop("__decoded")
 
