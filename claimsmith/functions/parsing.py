@@ -90,9 +90,11 @@ def title_case(c: Column | str) -> Column:
 
 
 def ts_literal(value: object) -> Column:
-    """A timestamp literal from UTC text or a ``datetime`` (naive ones are taken as UTC)."""
+    """A timestamp literal from UTC text or a ``datetime`` (naive ones are taken as UTC); None gives null."""
     import datetime as _dt
 
+    if value is None:
+        return F.lit(None).cast("timestamp")
     if isinstance(value, Column):
         return value.cast("timestamp")
     if isinstance(value, _dt.datetime):

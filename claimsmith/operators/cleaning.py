@@ -131,7 +131,7 @@ def raw_tie_break() -> list[Column]:
     return [F.col(RAW_PREFIX + c).desc_nulls_last() for c in CLAIM_FEED_COLUMNS]
 
 
-def keep_latest(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
+def keep_latest(df: DataFrame, key: str | Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first by ``order``.
 
     ``row_number() == 1`` over a window lets Spark insert a partial
@@ -143,6 +143,31 @@ def keep_latest(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def has_keys() -> Column:
+    """Whether a raw row has a claim id and a usable member id."""
+    return trim_spaces("claim_id").isNotNull() & parse_int("member_id").isNotNull()
+
+
+def version_order(*times: str) -> list[Column]:
+    """Raw rows from the greatest to the least by the given times, then by every raw column; nulls are lowest."""
+    return [F.col(c).desc_nulls_last() for c in dict.fromkeys((*times, *CLAIM_FEED_COLUMNS))]
+
+
+#: Version orders over raw rows: of the clean zone, and of the fact that is merged landing by landing.
+SOURCE_ORDER = ("source_ts", "landed_ts")
+LANDING_ORDER = ("landed_ts", "source_ts")
+
+
+def choose_versions(raw: DataFrame, order: Sequence[str], per: Sequence[Column | str] = ()) -> DataFrame:
+    """The greatest raw row of each claim, and of each value of ``per``, parsed only after the choice.
+
+    Rows without keys take no part.  Only the raw columns are shuffled and sorted.
+    """
+    claim = [trim_spaces("claim_id"), *per]
+    newest = keep_latest(raw.filter(has_keys()), claim, version_order(*order))
+    return parse_claim_dates(normalize_claims(newest))
+
+
 def newest_source_first() -> list[Column]:
     """Version order of the clean zone: source time, then landing time, then raw columns."""
     return [F.col("source_ts").desc_nulls_last(), F.col("landed_ts").desc_nulls_last(), *raw_tie_break()]
@@ -186,8 +211,7 @@ def shape_clean_claims(df: DataFrame, run_ts: object) -> DataFrame:
 
 def clean_claims(raw: DataFrame, run_ts: object) -> DataFrame:
     """The clean claim zone's rows: one version per claim, stamped with ``run_ts``."""
-    latest = keep_latest(prepared_claims(raw), "claim_id", newest_source_first())
-    return shape_clean_claims(latest, run_ts)
+    return shape_clean_claims(choose_versions(raw, SOURCE_ORDER), run_ts)
 
 
 def clean_members(raw: DataFrame, run_ts: object) -> DataFrame:

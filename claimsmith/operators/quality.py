@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsmith.functions.measures import HIGH_VALUE_THRESHOLD
+from claimsmith.functions.measures import HIGH_VALUE_THRESHOLD, month_start
 from claimsmith.functions.parsing import parse_timestamp, trim_spaces, ts_literal
 
 # Claim statuses the fact accepts.
@@ -51,31 +51,27 @@ def check_high_value_flag(fact: DataFrame, threshold: float = HIGH_VALUE_THRESHO
 def quality_report(fact: DataFrame) -> DataFrame:
     """The six fact checks as one unit: ``(check_name, failures, passed)``.
 
-    Row-level checks are counted in one aggregate over a single scan; the
-    uniqueness check is a keyed aggregate unioned in.
+    Failures are counted per claim id first, which also tells repeated ids,
+    so the fact is built and read once.
     """
     high = F.coalesce(F.col("high_value_flag") == "1", F.lit(False))
-    row_level = fact.agg(
-        F.count_if(F.col("claim_id").isNull()).alias("not_null_claim_id"),
-        F.count_if(F.col("member_id").isNull()).alias("not_null_member_id"),
-        F.count_if(F.col("amount").isNull()).alias("not_null_amount"),
-        F.count_if(F.col("paid_amt") > F.col("amount")).alias("paid_within_amount"),
-        F.count_if((F.col("amount") >= HIGH_VALUE_THRESHOLD) & ~high).alias("high_value_flagged"),
-    )
-    names = ["not_null_claim_id", "not_null_member_id", "not_null_amount", "paid_within_amount", "high_value_flagged"]
-    unpivoted = row_level.select(
-        F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("failures")) for n in names])).alias(
-            "c"
-        )
-    ).select("c.check_name", "c.failures")
-    unique = check_unique(fact).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("unique_claim_id").alias("check_name"), "failures"
-    )
-    return (
-        unpivoted.unionByName(unique)
-        .withColumn("failures", F.col("failures").cast("long"))
-        .withColumn("passed", F.col("failures") == 0)
-    )
+    failing = {
+        "not_null_claim_id": F.col("claim_id").isNull(),
+        "not_null_member_id": F.col("member_id").isNull(),
+        "not_null_amount": F.col("amount").isNull(),
+        "paid_within_amount": F.col("paid_amt") > F.col("amount"),
+        "high_value_flagged": (F.col("amount") >= HIGH_VALUE_THRESHOLD) & ~high,
+    }
+    per_claim = fact.groupBy("claim_id").agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(c).alias(n) for n, c in failing.items()])
+    repeated = F.count_if(F.col("claim_id").isNotNull() & (F.col("_rows") > 1)).alias("unique_claim_id")
+    counts = per_claim.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in failing], repeated)
+    return named_counts(counts, "check_name", "failures").withColumn("passed", F.col("failures") == 0)
+
+
+def named_counts(counts: DataFrame, name: str, value: str) -> DataFrame:
+    """The columns of a one-row table of counts as rows."""
+    rows = [F.struct(F.lit(c).alias(name), F.col(c).cast("long").alias(value)) for c in counts.columns]
+    return counts.select(F.inline(F.array(*rows)))
 
 
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, parent_key: str,
@@ -186,3 +182,32 @@ def check_repeated_dimension_rows(rows: DataFrame, key: str, attributes: Sequenc
         )
         .filter(F.col("rows") >= 2)
     )
+
+
+def column_quality(feed: DataFrame, name: str, loaded: str, parsed: dict[str, Column | None]) -> DataFrame:
+    """Per text column and month of ``loaded``: rows, missing values, and values that cleaning can't use.
+
+    ``parsed`` gives each column's cleaned value, or None for plain text, which
+    is always usable.  One scan counts all columns side by side; the few
+    resulting rows are then turned from columns into rows.
+    """
+    counts = []
+    for c, value in parsed.items():
+        missing = F.coalesce(trim_spaces(c) == "", F.lit(True))
+        unusable = F.lit(0).cast("long") if value is None else F.count_if(~missing & value.isNull())
+        counts.append(F.struct(F.lit(c).alias("column_name"), F.count_if(missing).alias("missing"), unusable.alias("unusable")))
+    monthly = feed.groupBy(month_start(loaded).alias("month")).agg(F.count(F.lit(1)).alias("rows"), F.array(*counts).alias("columns"))
+    return monthly.select("month", "rows", F.inline("columns")).select(
+        F.lit(name).alias("feed"), "column_name", "month", "rows", "missing", "unusable"
+    )
+
+
+MEMBER_VALUES = ("member_name", "age", "gender", "state", "join_ts")
+
+
+def conflicting_members(cleaned: DataFrame) -> DataFrame:
+    """All rows of members that an extract lists with two or more different sets of values, repeats included."""
+    extract = Window.partitionBy("member_id", "extract_ts")
+    ranked = cleaned.filter(F.col("member_id").isNotNull()).withColumn("_variant", F.dense_rank().over(extract.orderBy(*MEMBER_VALUES)))
+    counted = ranked.withColumn("variants", F.max("_variant").over(extract).cast("long"))
+    return counted.filter("variants > 1").select("member_id", "extract_ts", *MEMBER_VALUES, "variants")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimsmith.functions.measures import days_between, month_start
 from claimsmith.functions.parsing import date_literal
-from claimsmith.operators.joins import as_of_join
+from claimsmith.operators.joins import as_of_join, join_valid_version
 from claimsmith.operators.marts import exact_sum
 
 DENIED_STATUSES = ("DENIED", "REJECTED")
@@ -62,17 +62,16 @@ def _safe_ratio_expr(billed: F.Column, prev: F.Column) -> F.Column:
     return F.when(prev.isNotNull() & (prev != 0), (billed - prev) / prev).cast("double")
 
 
-def utilization_as_of(fact: DataFrame, member_history: DataFrame, attribute: str) -> DataFrame:
-    """Claims, distinct members and totals per member attribute valid at claim time."""
-    versions = member_history.select("member_id", "valid_from", "valid_to", F.col(attribute).alias("_attr"))
-    joined = as_of_join(
-        fact.select("member_id", "claim_ts", "amount", "paid_amt"), versions, "member_id", "claim_ts"
-    )
+def utilization_as_of(fact: DataFrame, history: DataFrame, attribute: str, key: str = "member_id",
+                      counted: str = "members") -> DataFrame:
+    """Claims, distinct members (or providers) and totals per attribute of the version valid at claim time."""
+    versions = history.select(key, "valid_from", "valid_to", F.col(attribute).alias("_attr"))
+    joined = as_of_join(fact.select(key, "claim_ts", "amount", "paid_amt"), versions, key, "claim_ts")
     return (
         joined.groupBy(F.col("_attr").alias(attribute))
         .agg(
             F.count(F.lit(1)).alias("claims"),
-            F.countDistinct("member_id").alias("members"),
+            F.countDistinct(key).alias(counted),
             exact_sum("amount").alias("billed"),
             exact_sum("paid_amt").alias("paid"),
         )
@@ -185,3 +184,56 @@ def late_arriving_claims(fact: DataFrame, lag_days: int) -> DataFrame:
         .filter(F.col("lag") > lag_days)
         .select("claim_id", "claim_ts", "ingestion_ts", "lag", "status")
     )
+
+
+def fact_totals(fact: DataFrame) -> DataFrame:
+    """Claims and totals by status, value bucket, month and provider, all from one scan of the fact."""
+    reports = {
+        "status": F.col("status"),
+        "bucket": F.col("claim_value_bucket"),
+        "month": F.date_format("claim_ts", "yyyy-MM"),
+        "provider": F.col("provider_id").cast("string"),
+    }
+    groups = fact.select(*[c.alias(n) for n, c in reports.items()], "amount", "paid_amt")
+    sets = groups.groupingSets([[F.col(n)] for n in reports], *[F.col(n) for n in reports])
+    # A null in a grouped column is a value; the other columns are null because they aren't grouped.
+    report = F.coalesce(*[F.when(F.grouping(n) == 0, n) for n in reports])
+    return sets.agg(
+        report.alias("report"),
+        F.count(F.lit(1)).alias("claims"),
+        exact_sum("amount").alias("billed"),
+        exact_sum("paid_amt").alias("paid"),
+    ).select("report", F.coalesce(*reports).alias("group_value"), "claims", "billed", "paid")
+
+
+def repeated_billing(staged: DataFrame) -> DataFrame:
+    """Visits (member, provider, diagnosis and day) that were billed under two or more claim ids."""
+    visit = ["member_id", "provider_id", "diagnosis", "service_date"]
+    rows = staged.withColumn("service_date", F.to_date("claim_ts")).dropna(subset=visit)
+    return (
+        rows.groupBy(*visit)
+        .agg(
+            F.count(F.lit(1)).alias("claims"),
+            F.sort_array(F.collect_list("claim_id")).alias("claim_ids"),
+            exact_sum("amount").alias("billed"),
+            exact_sum("paid_amt").alias("paid"),
+        )
+        .filter("claims > 1")
+    )
+
+
+WIDE_COLUMNS = (
+    "claim_id", "member_id", "provider_id", "claim_ts", "amount", "paid_amt", "reimbursement_ratio", "turnaround_days",
+    "claim_value_bucket", "status", "member_name", "age", "gender", "member_state", "provider_name", "speciality", "city",
+    "provider_state",
+)
+
+
+def claims_wide(fact: DataFrame, members: DataFrame, providers: DataFrame, extracts: list[str]) -> DataFrame:
+    """Each fact claim with the member and provider attributes valid at claim time; null where no version was."""
+    members = members.select("member_id", "valid_from", "valid_to", "member_name", "age", "gender", F.col("state").alias("member_state"))
+    providers = providers.select(
+        "provider_id", "valid_from", "valid_to", "provider_name", "speciality", "city", F.col("state").alias("provider_state")
+    )
+    wide = join_valid_version(fact, members, "member_id", "claim_ts", extracts)
+    return join_valid_version(wide, providers, "provider_id", "claim_ts", extracts).select(*WIDE_COLUMNS)

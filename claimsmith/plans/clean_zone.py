@@ -19,8 +19,12 @@ from claimsmith.operators.cleaning import (
     CLEAN_CLAIM_COLUMNS,
     CLEAN_MEMBER_COLUMNS,
     CLEAN_PROVIDER_COLUMNS,
+    SOURCE_ORDER,
     add_claim_measures,
-    drop_raw,
+    choose_versions,
+    clean_claims,
+    clean_members,
+    clean_providers,
     keep_latest,
     newest_source_first,
     normalize_claims,
@@ -39,7 +43,16 @@ from claimsmith.sources.datasets import (
     write_latest,
     write_partitioned,
 )
-from claimsmith.sources.feeds import CLAIM_FEED, MEMBER_FEED, PROVIDER_FEED, read_claim_feed
+from claimsmith.sources.feeds import (
+    CLAIM_FEED,
+    MEMBER_FEED,
+    PROVIDER_FEED,
+    newest_time,
+    read_claim_feed,
+    read_claims_csv,
+    read_members_csv,
+    read_providers_csv,
+)
 
 log = logging.getLogger(__name__)
 
@@ -88,8 +101,7 @@ def claim_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_claim_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per claim id: the newest key-passing version by source time."""
     ensure_utc(spark)
-    chosen = drop_raw(keep_latest(prepared_claims(read_claim_feed(spark, data_dir)), "claim_id", newest_source_first()))
-    return chosen.select(
+    return choose_versions(read_claim_feed(spark, data_dir), SOURCE_ORDER).select(
         "claim_id",
         "member_id",
         "provider_id",
@@ -112,12 +124,11 @@ def claim_partition_counts(spark: SparkSession, data_dir: str, run_ts: object |
     return clean_claims_df(spark, data_dir, run_ts).groupBy(*CLAIM_PARTITIONS).agg(F.count(F.lit(1)).alias("claims"))
 
 
-def publish_claims(spark: SparkSession, data_dir: str, zone_dir: str, run_ts: object, until: object | None = None) -> int:
+def publish_claims(raw: DataFrame, zone_dir: str, run_ts: object) -> int:
     """Write the clean claim dataset, its ``_latest`` copy and the quarantine side output."""
-    raw = landed_by(read_claim_feed(spark, data_dir), until, "landed_ts")
+    spark = raw.sparkSession
     claims_path = f"{zone_dir}/claims"
-    clean = clean_claims_df(spark, data_dir, run_ts, until)
-    rows = write_partitioned(clean, claims_path, CLAIM_PARTITIONS, salt_col="claim_id")
+    rows = write_partitioned(clean_claims(raw, run_ts), claims_path, CLAIM_PARTITIONS, salt_col="claim_id")
     write_latest(spark, claims_path)
     quarantined = quarantine_missing_keys(raw)
     quarantined.write.mode("overwrite").parquet(f"{zone_dir}/{QUARANTINE_DIR}")
@@ -144,7 +155,7 @@ def clean_claims_zone(spark: SparkSession, data_dir: str, run_ts: object | None
     ensure_utc(spark)
     zone_dir = zone_dir or work_dir(spark, "clean-zone")
     run_ts = run_ts if run_ts is not None else default_run_ts(spark, data_dir)
-    publish_claims(spark, data_dir, zone_dir, run_ts)
+    publish_claims(read_claim_feed(spark, data_dir), zone_dir, run_ts)
     return _claims_readback(spark, f"{zone_dir}/claims")
 
 
@@ -166,6 +177,26 @@ def clean_providers_zone(spark: SparkSession, data_dir: str, run_ts: object | No
     return read_clean(spark, f"{zone_dir}/providers").select(*CLEAN_PROVIDER_COLUMNS)
 
 
+def clean_zone_from_csv(spark: SparkSession, feeds_dir: str, run_ts: object | None = None,
+                        zone_dir: str | None = None) -> DataFrame:
+    """Build the clean claim, member and provider datasets from landed header CSV files; returns the clean claims.
+
+    ``feeds_dir`` holds a folder of files for each feed, named like the feed.
+    How rows are spread over files, their order and the header names don't
+    matter.  ``run_ts`` defaults to the newest landing time of the claims.
+    """
+    ensure_utc(spark)
+    zone_dir = zone_dir or work_dir(spark, "clean-zone")
+    claims = read_claims_csv(spark, f"{feeds_dir}/{CLAIM_FEED}")
+    members = read_members_csv(spark, f"{feeds_dir}/{MEMBER_FEED}")
+    providers = read_providers_csv(spark, f"{feeds_dir}/{PROVIDER_FEED}")
+    run_ts = run_ts if run_ts is not None else newest_time(claims.select("landed_ts"))
+    publish_claims(claims, zone_dir, run_ts)
+    publish_dimension(clean_members(members, run_ts), f"{zone_dir}/members", "member_id")
+    publish_dimension(clean_providers(providers, run_ts), f"{zone_dir}/providers", "provider_id")
+    return _claims_readback(spark, f"{zone_dir}/claims")
+
+
 OUTCOME_SCHEMA = StructType(
     [
         StructField("dataset", StringType()),
@@ -191,7 +222,7 @@ def run_clean_zone(spark: SparkSession, data_dir: str, zone_dir: str, run_ts: ob
     ``until`` restricts every feed to rows loaded at or before it.
     """
     jobs = {
-        "claims": lambda: publish_claims(spark, data_dir, zone_dir, run_ts, until),
+        "claims": lambda: publish_claims(landed_by(read_claim_feed(spark, data_dir), until, "landed_ts"), zone_dir, run_ts),
         "members": lambda: publish_dimension(
             clean_members_df(spark, data_dir, run_ts, until), f"{zone_dir}/members", "member_id"
         ),
@@ -274,10 +305,12 @@ def append_clean_claims(spark: SparkSession, raw: DataFrame, run_ts: object, dat
     if state is not None:
         touched = touched.unionByName(parts(state.join(changed.select("claim_id"), "claim_id", "left_semi")))
     touched = [(r.year, r.month) for r in touched.distinct().collect()]
+    rows = shape_clean_claims(new_state, F.col("ingestion_ts"))
     if not touched:
+        if last is None:
+            write_partitioned(rows, dataset_dir, CLAIM_PARTITIONS)
         versions.publish(spark, state_root, last, data, {"run_ts": str(run_ts)})
         return 0
-    rows = shape_clean_claims(new_state, F.col("ingestion_ts"))
     keep = F.lit(False)
     for y, m in touched:
         keep = keep | (F.col("year").eqNullSafe(F.lit(y)) & F.col("month").eqNullSafe(F.lit(m)))

@@ -254,8 +254,30 @@ SELECT claim_id, provider_id FROM fact
 WHERE provider_id IS NOT NULL
   AND provider_id NOT IN (SELECT provider_id FROM parents WHERE provider_id IS NOT NULL)"""
 
+_SAME_ROW = ", ".join(f"r_{c}" for c in _RAW)
+CLAIM_FILE_RECONCILIATION_SQL = f"""WITH {_PREPARED},
+placed AS (
+  SELECT *, claim_id IS NOT NULL AND member_id IS NOT NULL AS usable,
+    row_number() OVER (PARTITION BY claim_id, member_id IS NOT NULL
+      ORDER BY landed_ts DESC, source_ts DESC, {_RAW_ORDER}) AS place,
+    row_number() OVER (PARTITION BY {_SAME_ROW}) AS copy
+  FROM prepared
+),
+-- Of equal rows any may count as the first, so the copies are told apart by number.
+counted AS (
+  SELECT src_file, landed_ts, usable, place = 1 AS newest, {_SAME_ROW}, count(*) AS copies, bool_or(usable AND place = 1) AS wins
+  FROM placed GROUP BY ALL
+)
+SELECT src_file, landed_ts, sum(n)::BIGINT AS rows, sum(CASE WHEN NOT usable THEN n ELSE 0 END)::BIGINT AS quarantined,
+  sum(CASE WHEN usable THEN n - 1 ELSE 0 END)::BIGINT AS repeated,
+  sum(CASE WHEN usable AND NOT wins THEN 1 ELSE 0 END)::BIGINT AS superseded,
+  sum(CASE WHEN usable AND wins THEN 1 ELSE 0 END)::BIGINT AS in_fact
+FROM (SELECT src_file, landed_ts, usable, {_SAME_ROW}, sum(copies) AS n, bool_or(wins) AS wins FROM counted GROUP BY ALL)
+GROUP BY src_file, landed_ts"""
+
 # Job name -> DuckDB SQL of its expected rows.
 ORACLE_SQL = {
+    "claim_file_reconciliation": CLAIM_FILE_RECONCILIATION_SQL,
     "normalized_claims": NORMALIZED_CLAIMS_SQL,
     "claim_timestamps": CLAIM_TIMESTAMPS_SQL,
     "claims_missing_keys": CLAIMS_MISSING_KEYS_SQL,

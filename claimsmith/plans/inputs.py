@@ -11,17 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsmith.operators.cleaning import (
-    CLEAN_MEMBER_COLUMNS,
-    CLEAN_PROVIDER_COLUMNS,
+    LANDING_ORDER,
+    choose_versions,
     clean_claims,
     clean_members,
     clean_providers,
-    drop_raw,
-    keep_latest,
     latest_extract,
-    newest_landing_first,
-    newest_source_first,
-    prepared_claims,
     shape_clean_claims,
 )
 from claimsmith.operators.incremental import scd2_history
@@ -110,13 +105,8 @@ def incremental_fact_df(spark: SparkSession, data_dir: str, landed_until: object
     rows without a loop over batches.
     """
     ensure_utc(spark)
-    raw = read_claim_feed(spark, data_dir)
-    if landed_until is not None:
-        from claimsmith.functions.parsing import ts_literal
-
-        raw = raw.filter(F.col("landed_ts") <= ts_literal(landed_until))
-    chosen = keep_latest(prepared_claims(raw), "claim_id", newest_landing_first())
-    return fact_from_prepared(drop_raw(chosen))
+    raw = landed_by(read_claim_feed(spark, data_dir), landed_until, "landed_ts")
+    return fact_from_prepared(choose_versions(raw, LANDING_ORDER))
 
 
 def clean_members_df(spark: SparkSession, data_dir: str, run_ts: object | None = None,
@@ -141,15 +131,18 @@ def current_providers_df(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_rows(cleaned: DataFrame) -> DataFrame:
-    """Cleaned extract rows stamped with their own extract time, as history applies them."""
-    return cleaned.withColumn("ingestion_ts", F.col("extract_ts"))
+    """Cleaned extract rows stamped with their own extract time, as history applies them.
+
+    The raw join date goes: copies that spell it differently hold the same values.
+    """
+    return cleaned.drop("join_date").withColumn("ingestion_ts", F.col("extract_ts"))
 
 
 def member_history_df(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 member history over every extract, tracking state and age."""
     ensure_utc(spark)
     rows = extract_rows(clean_members(read_member_feed(spark, data_dir), F.col("extract_ts")))
-    return scd2_history(rows.select(*CLEAN_MEMBER_COLUMNS), "member_id", MEMBER_TRACKED).select(
+    return scd2_history(rows, "member_id", MEMBER_TRACKED).select(
         *MEMBER_HISTORY_COLUMNS
     )
 
@@ -158,7 +151,7 @@ def provider_history_df(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 provider history over every extract, tracking speciality, city and state."""
     ensure_utc(spark)
     rows = extract_rows(clean_providers(read_provider_feed(spark, data_dir), F.col("extract_ts")))
-    return scd2_history(rows.select(*CLEAN_PROVIDER_COLUMNS), "provider_id", PROVIDER_TRACKED).select(
+    return scd2_history(rows, "provider_id", PROVIDER_TRACKED).select(
         *PROVIDER_HISTORY_COLUMNS
     )
 
@@ -174,5 +167,4 @@ __all__ = [
     "member_history_df",
     "provider_history_df",
     "staged_claims_df",
-    "newest_source_first",
 ]

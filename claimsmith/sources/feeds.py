@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from claimsmith.sources.datasets import read_csv
+
 CLAIM_FEED = "claim_feed"
 MEMBER_FEED = "member_feed"
 PROVIDER_FEED = "provider_feed"
@@ -70,19 +72,17 @@ def read_provider_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feed_csv(spark: SparkSession, path: str, schema: StructType, by_header: bool = False) -> DataFrame:
-    """Read header CSV files with a fixed schema.
+    """Read header CSV files with a fixed schema, exactly as ``export_csv`` writes them.
 
+    Commas, quotes, line breaks and outer white space within a field survive,
+    and a quoted empty field is empty text where an unquoted one is null.
     ``by_header=False`` binds columns by position (missing trailing columns
     become null, extra ones are ignored); ``True`` makes Spark check the
-    header names against the schema.  Malformed values become null.
+    header names against the schema.  Malformed values become null.  A file
+    is read by one task, as its line breaks may stand within fields, so large
+    feeds should land as many files.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", not by_header)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    return read_csv(spark, path, schema, by_header)
 
 
 def read_claims_csv(spark: SparkSession, path: str, by_header: bool = False) -> DataFrame:
@@ -97,11 +97,18 @@ def read_providers_csv(spark: SparkSession, path: str, by_header: bool = False)
     return read_feed_csv(spark, path, PROVIDER_FEED_SCHEMA, by_header)
 
 
+def newest_time(times: DataFrame) -> str | None:
+    """The greatest value of the only column of ``times``, as UTC text; None without rows.
+
+    The value travels as text so no Python-side time zone can shift it.
+    """
+    return times.toDF("t").agg(F.date_format(F.max("t"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+
+
 def latest_load_time(spark: SparkSession, data_dir: str, feeds: tuple[str, ...]) -> str | None:
     """Greatest load time (``landed_ts`` or ``extract_ts``) over the given feeds, as UTC text.
 
     Used as the default run time: the run happens once the last input landed.
-    The value travels as text so no Python-side time zone can shift it.
     """
     parts = []
     for feed in feeds:
@@ -110,4 +117,4 @@ def latest_load_time(spark: SparkSession, data_dir: str, feeds: tuple[str, ...])
     df = parts[0]
     for p in parts[1:]:
         df = df.unionByName(p)
-    return df.agg(F.date_format(F.max("t"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    return newest_time(df)

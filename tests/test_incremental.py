@@ -122,13 +122,14 @@ def test_append_equals_full_clean(spark, sf001):
 def test_fact_resumes_after_the_last_committed_batch(spark, sf001):
     root = tempfile.mkdtemp(prefix="fact-")
     raw = read_claim_feed(spark, sf001)
-    first = facts.apply_landed_batches(spark, raw, root, stop_after=5)
-    assert first["version"] == 5
-    _same(facts.committed_fact(spark, first), incremental_fact_df(spark, sf001, first["through"]))
-    rest = facts.apply_landed_batches(spark, raw, root, compact_after=1)
-    landings = raw.select("landed_ts").distinct().count()
-    assert rest["version"] == landings + 1 and len(rest["parts"]) == 1
-    _same(facts.committed_fact(spark, rest), incremental_fact_df(spark, sf001))
+    through = facts.apply_landed_batches(spark, raw, root, per_write=2, stop_after=5)
+    _same(facts.stored_fact(spark, root), incremental_fact_df(spark, sf001, through))
+    # Rows of a job that was stopped before it moved the mark stay out, and don't show twice later on.
+    later = raw.filter(F.col("landed_ts") > facts.ts_literal(through))
+    facts.batch_candidates(later).write.mode("append").parquet(f"{root}/batches")
+    _same(facts.stored_fact(spark, root), incremental_fact_df(spark, sf001, through))
+    facts.apply_landed_batches(spark, raw, root)
+    _same(facts.stored_fact(spark, root), incremental_fact_df(spark, sf001))
 
 
 def test_append_repeats_a_run_that_stopped_before_its_commit(spark, sf001, monkeypatch):
