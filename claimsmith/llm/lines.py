@@ -1,10 +1,13 @@
 """Removal of lines that nearly repeat an earlier line, by an exact set-similarity join.
 
 A line is the set of its words, ordered from rare to frequent.  Two similar
-sets share a word among the first few of each, so only those meet.  Lengths,
-the places of the shared word, and the parities of the words in 64 cells rule
-out most pairs.  What is left forms small clusters, which are verified on the
-full sets; no list of pairs is ever written.
+sets share a word among the first few of each, so lines meet at those words
+only.  The places of the shared word, the lengths, and the parities of the
+words in 128 cells rule out nearly all chance meetings.  Each line proposes
+one earlier partner for every such word; the full sets of the two are then
+compared.  Lines whose proposals all fail are looked at again with every
+partner, so no match is missed, and a large group of near copies never turns
+into all of its pairs.
 """
 
 from __future__ import annotations
@@ -18,31 +21,41 @@ from pyspark.sql import functions as F
 
 from claimsmith.llm import sketches
 from claimsmith.llm import textarrays as ta
-from claimsmith.llm.components import connected_components, in_blocks, least_reachable
-from claimsmith.llm.near_documents import SMALL, index_entries, parities, set_keys
+from claimsmith.llm.near_documents import set_keys
 from claimsmith.llm.staging import join_by_row, ship_package, staged, with_row_ids
 
 #: Cells in which word frequencies are counted, as a power of two; words of one cell only blur the order.
 FREQUENCY_BITS = 21
-#: Lines of a cluster that are compared in one task.
-BLOCK = 2_000
+#: Cells of the filters that tell wanted lines and words from others, as a power of two; a few too many only cost time.
+FILTER_BITS = 23
+#: Rows of an index that are compared at once, and lines that a task remembers to pass copies on only once.
+HELD = 100_000
+#: Bits of a word's hash that identify it; the rest number the lines of a slice.
+_WORD_BITS = 43
+_ENTRIES = "word bigint, place bigint, row_id bigint, line int, key bigint, n int, at int, odd_0 bigint, odd_1 bigint"
 
 
 def line_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct word hashes of every line, where each set begins, the line's text, and its number there."""
+    """Sorted distinct words of every line, where each set begins, the line's text, and its number there."""
     data, offsets = ta.flat_bytes(texts)
     words = ta.find_words(data, offsets, ta.SPACED, lower=True)
     breaks = np.cumsum(np.append(0, data == 10))
-    # A line is known by the breaks before it, counted over all texts, plus one for each earlier text.
     text = ta.owners(words.offsets)
-    line = breaks[words.starts] + text
-    order = np.lexsort((words.hashes, line))
-    line, values, text = line[order], words.hashes[order], text[order]
-    new = np.append(True, (values[1:] != values[:-1]) | (line[1:] != line[:-1]))[: len(line)]
-    line, values, text = line[new], values[new], text[new]
-    first = np.flatnonzero(np.append(True, line[1:] != line[:-1]))[: len(line)]
-    number = line[first] - text[first] - breaks[offsets[text[first]]]
-    return values, np.append(first, len(line)), text[first], number
+    # A line is known by the breaks before it, counted over all texts, plus one for each earlier text.
+    begins = np.diff(breaks[words.starts] + text, prepend=-1) != 0
+    line = np.cumsum(begins) - 1
+    ids = words.hashes >> np.uint64(64 - _WORD_BITS)
+    if len(line) and line[-1] >> (64 - _WORD_BITS):
+        order = np.lexsort((ids, line))
+        ids, line = ids[order], line[order]
+    else:
+        both = np.sort(line.astype(np.uint64) << np.uint64(_WORD_BITS) | ids)
+        ids, line = both & np.uint64((1 << _WORD_BITS) - 1), (both >> np.uint64(_WORD_BITS)).astype(np.int64)
+    new = np.append(True, (ids[1:] != ids[:-1]) | (line[1:] != line[:-1]))[: len(line)]
+    ids, line = ids[new], line[new]
+    first = np.flatnonzero(begins)
+    number = breaks[words.starts[first]] - breaks[offsets[text[first]]]
+    return ids << np.uint64(64 - _WORD_BITS), np.searchsorted(line, np.arange(len(first) + 1)), text[first], number
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", per_cent: int = 80, to: str = "kept") -> DataFrame:
@@ -53,53 +66,19 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     words of both at least ``per_cent`` hundredths are shared, without regard
     to the case of A to Z.  Whether the earlier line goes too doesn't matter.
     Lines without words stay.  A null text has no lines and stays null;
-    documents without an id come last.
+    documents without an id come last, and of rows that share an id any order
+    may count.  Lines that have a rare word in common are compared in one task.
     """
     spark = docs.sparkSession
     ship_package(spark)
     docs = with_row_ids(docs, id_col, "documents-with-ids")
     place = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
     texts = docs.select(F.col("__row_id").alias("row_id"), place.alias("place"), F.col(text_col).alias("text"))
-
-    def words(part: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for some in ta.text_slices(part.column("text")):
-            yield ta.find_words(*ta.flat_bytes(some), ta.SPACED, lower=True).hashes
-
-    counts = spark.sparkContext.broadcast(sketches.merged_counts(texts.select("text"), words, FREQUENCY_BITS, rows=1, most=(1 << 31) - 1)[0])
-
-    def describe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in ta.slices(parts, "text"):
-            values, offsets, text, number = line_sets(part.column("text"))
-            n = np.diff(offsets)
-            owner = ta.owners(offsets)
-            often = counts.value[sketches.cells(values, FREQUENCY_BITS)[0]]
-            # Equally frequent words stay in the order of their hashes.
-            order = np.argsort((owner << 31) + often, kind="stable")
-            place = np.arange(len(owner)) - offsets[owner]
-            prefix = n - (n * per_cent + 99) // 100 + 1
-            # A word that occurs in no other line leads to no partner.
-            keep = (place < prefix[owner]) & (often[order] > 1) & (n[owner] <= SMALL)
-            # Where one more word is too great a difference, only equal sets are similar, and those share a key.
-            keep &= (n * 100 >= (n + 1) * per_cent)[owner]
-            # Long lines share rare words by chance, so they meet at groups of words instead (too few groups: odds below 1e-15).
-            entry, line, _ = index_entries(values, offsets, per_cent, 0, often, least_band=1)
-            word, at, line = (np.concatenate(x) for x in ((values[order][keep].view(np.int64), entry), (place[keep], np.zeros_like(line)), (owner[keep], line)))
-            by_line = np.argsort(line, kind="stable")
-            rare = pa.StructArray.from_arrays([pa.array(word[by_line]), pa.array(at[by_line].astype(np.int32))], ["word", "at"])
-            prefixes = pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, np.bincount(line, minlength=len(n)))).astype(np.int32)), rare)
-            ids, places = (part.column(c).to_numpy(zero_copy_only=False)[text] for c in ("row_id", "place"))
-            bit = np.uint64(1) << (values & np.uint64(63))
-            parity = np.bitwise_xor.reduceat(bit, offsets[:-1]).view(np.int64) if len(n) else np.zeros(0, np.int64)
-            columns = [ids, places, number.astype(np.int32), set_keys(values, offsets), n.astype(np.int32), parity]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), prefixes], ["row_id", "place", "line", "key", "n", "parity", "rare"])
-
-    schema = "row_id bigint, place bigint, line int, key bigint, n int, parity bigint, rare array<struct<word:bigint,at:int>>"
-    lines = staged(texts.mapInArrow(describe, schema), "lines")
+    lines = staged(texts.mapInArrow(_keys, "row_id bigint, place bigint, line int, key bigint"), "lines")
     first = F.struct("place", "row_id", "line")
-    sets = staged(lines.groupBy("key").agg(F.min(first).alias("first"), F.count("*").alias("copies")), "distinct-lines")
-    later = _later_matches(texts.select("row_id", "text"), lines, sets, per_cent)
-    gone = sets.join(later.withColumn("later", F.lit(True)), "key", "left").where("copies > 1 or later")
-    gone = staged(gone, "repeated-lines")
+    sets = lines.groupBy("key").agg(F.min(first).alias("first"), F.count("*").alias("copies"))
+    later = _later_matches(texts, per_cent).withColumn("later", F.lit(True))
+    gone = sets.join(later, "key", "left").where("copies > 1 or later")
     removed = lines.select("row_id", "line", "key", first.alias("own")).join(gone, "key").where("later or own > first")
     removed = removed.groupBy("row_id").agg(F.collect_list("line").alias("lines"))
 
@@ -116,115 +95,145 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return join_by_row(docs, removed, "lines").withColumn(to, clean(F.col(text_col), F.col("__lines"))).drop("__row_id", "__lines")
 
 
-def _later_matches(texts: DataFrame, lines: DataFrame, sets: DataFrame, per_cent: int) -> DataFrame:
-    """The keys of sets that are similar to another set of an earlier first line."""
-    entries = lines.groupBy("key", "n", "parity").agg(F.first("rare").alias("rare")).select(F.inline("rare"), "n", "parity", "key")
-    entries = entries.repartition("word").sortWithinPartitions("word", "n")
-    clusters = connected_components(entries.mapInArrow(lambda parts: _meetings(parts, per_cent), "a bigint, b bigint"))
-    members = sets.select("key", "first").join(clusters.withColumnRenamed("node", "key"), "key")
-    members = in_blocks(staged(members, "similar-lines"), "component", "key", BLOCK)
-    wanted = members.groupBy(F.col("first.row_id").alias("row_id")).agg(
-        F.collect_list(F.struct("first.line", "first.place", "key", "component", "left", "right")).alias("wanted")
-    )
-    found = texts.join(wanted, "row_id").mapInArrow(
-        _full_sets, "row_id bigint, line int, place bigint, key bigint, component bigint, left int, right int, words array<bigint>"
-    )
-    return found.groupBy("component", "left", "right").applyInArrow(lambda group: _later(group, per_cent), "key bigint").distinct()
+def _keys(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line with words, and a key that lines with the same words share."""
+    for part in ta.slices(parts, "text"):
+        values, offsets, text, number = line_sets(part.column("text"))
+        ids, places = (part.column(c).to_numpy(zero_copy_only=False)[text] for c in ("row_id", "place"))
+        yield pa.RecordBatch.from_arrays([*map(pa.array, (ids, places, number.astype(np.int32), set_keys(values, offsets)))], ["row_id", "place", "line", "key"])
 
 
-def _meetings(parts: Iterator[pa.RecordBatch], per_cent: int) -> Iterator[pa.RecordBatch]:
-    """Links between sets that meet at a word and may be similar, enough to connect all of them.
+def _later_matches(texts: DataFrame, per_cent: int) -> DataFrame:
+    """The keys of lines that are similar to another line whose first copy is earlier."""
+    context = texts.sparkSession.sparkContext
 
-    Rows come sorted by word and size.  Each is compared with the next, the
-    one after that, and so on, all rows at once, as long as the word is the same.
-    """
+    def words(part: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for some in ta.text_slices(part.column("text")):
+            yield ta.find_words(*ta.flat_bytes(some), ta.SPACED, lower=True).hashes
+
+    def filter_of(rows: DataFrame):
+        """A filter that knows every value of the only column of ``rows``."""
+        values = lambda part: iter([part.column(0).to_numpy()])
+        return context.broadcast(sketches.merged_counts(rows, values, FILTER_BITS, rows=1, most=1)[0])
+
+    often = context.broadcast(sketches.merged_counts(texts.select("text"), words, FREQUENCY_BITS, rows=1, most=(1 << 31) - 1)[0])
+
+    def compared(wanted) -> DataFrame:
+        """Proposed pairs with the words of both, and whether they are similar."""
+        entries = texts.mapInArrow(lambda parts: _index(parts, per_cent, often, wanted), _ENTRIES)
+        entries = entries.repartition("word").sortWithinPartitions("word", "place", "row_id", "line")
+        pairs = entries.mapInArrow(lambda parts: _proposals(parts, per_cent, wanted), "key bigint, earlier bigint").distinct()
+        pairs = staged(pairs, "line-pairs")
+        known = filter_of(pairs.select(F.explode(F.array("key", "earlier"))))
+        sets = texts.select("text").mapInArrow(lambda parts: _full_sets(parts, known), "key bigint, words array<bigint>")
+        sets = staged(sets.groupBy("key").agg(F.first("words").alias("words")), "line-words")
+        both = pairs.join(sets, "key").join(sets.select(F.col("key").alias("earlier"), F.col("words").alias("others")), "earlier")
+        shared = F.size(F.array_intersect("words", "others"))
+        similar = shared * 100 >= (F.size("words") + F.size("others") - shared) * per_cent
+        return both.groupBy("key").agg(F.max(similar).alias("similar"), F.first("words").alias("words"))
+
+    found = staged(compared(None), "compared-lines")
+    missed = found.where("not similar")
+    if missed.isEmpty():
+        return found.where("similar").select("key")
+    wanted = filter_of(missed.select("key")), filter_of(missed.select(F.explode("words")))
+    again = compared(wanted).where("similar").select("key")
+    return found.where("similar").select("key").unionAll(again).distinct()
+
+
+def _known(keys: np.ndarray, shared) -> np.ndarray:
+    return shared.value[sketches.cells(keys, FILTER_BITS)[0]] > 0
+
+
+def _index(parts: Iterator[pa.RecordBatch], per_cent: int, often, wanted) -> Iterator[pa.RecordBatch]:
+    """The rarest words of each distinct line, as many as two similar lines need to meet."""
+    seen = np.zeros((2, 0), np.int64)
+    for part in ta.slices(parts, "text"):
+        values, offsets, text, number = line_sets(part.column("text"))
+        ids, places = (part.column(c).to_numpy(zero_copy_only=False)[text] for c in ("row_id", "place"))
+        n, keys = np.diff(offsets), np.asarray(set_keys(values, offsets)).view(np.int64)
+        # Copies within a partition are passed on once, or again if they are earlier than the one passed on.
+        order = np.lexsort((number, ids, places, keys))
+        order = order[np.append(True, keys[order[1:]] != keys[order[:-1]])[: len(order)]]
+        if seen.shape[1] and len(order):
+            at = np.minimum(np.searchsorted(seen[0], keys[order]), seen.shape[1] - 1)
+            order = order[(seen[0, at] != keys[order]) | (seen[1, at] >= places[order])]
+        new = np.concatenate([seen if seen.shape[1] < HELD else seen[:, :0], np.stack([keys[order], places[order]])], axis=1)
+        new = new[:, np.lexsort(new[::-1])]
+        seen = new[:, np.append(True, new[0, 1:] != new[0, :-1])[: new.shape[1]]]
+        chosen = np.zeros(len(n), bool)
+        # Where one more word is too great a difference, only equal sets are similar, and those share a key.
+        chosen[order] = (n[order] * 100 >= (n[order] + 1) * per_cent)
+        values, n, chosen = values[np.repeat(chosen, n)], n[chosen], np.flatnonzero(chosen)
+        offsets, owner = np.cumsum(np.append(0, n)), np.repeat(np.arange(len(n)), n)
+        frequency = often.value[sketches.cells(values, FREQUENCY_BITS)[0]].astype(np.int64)
+        # Equally frequent words stay in the order of their hashes.
+        order = np.argsort(owner << 31 | frequency, kind="stable")
+        at = np.arange(len(owner)) - offsets[owner]
+        # A word that occurs in no other line leads to no partner.
+        keep = (at < (n - (n * per_cent + 99) // 100 + 1)[owner]) & (frequency[order] > 1)
+        if wanted:
+            keep &= _known(values[order], wanted[1])
+        cell = (values >> np.uint64(64 - _WORD_BITS)).astype(np.uint64) & np.uint64(127)
+        bit = np.uint64(1) << (cell & np.uint64(63))
+        odd = [np.bitwise_xor.reduceat(np.where(cell >> np.uint64(6) == half, bit, np.uint64(0)), offsets[:-1]).view(np.int64) if len(n) else n for half in (0, 1)]
+        line, word, at = owner[keep], values[order][keep].view(np.int64), at[keep]
+        source = chosen[line]
+        columns = [word, places[source], ids[source], number[source].astype(np.int32), keys[source], n[line].astype(np.int32), at.astype(np.int32), *(o[line] for o in odd)]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], [c.split()[0] for c in _ENTRIES.split(", ")])
+
+
+def _proposals(parts: Iterator[pa.RecordBatch], per_cent: int, wanted) -> Iterator[pa.RecordBatch]:
+    """Pairs of lines that meet at a word and may be similar; the rows of a word stay together."""
     held: list[pa.RecordBatch] = []
-    found: list[np.ndarray] = [np.zeros((2, 0), np.int64)]
     for part in parts:
         word = part.column("word").to_numpy()
         last = int(np.searchsorted(word, word[-1])) if len(word) else 0
-        if last and sum(h.num_rows for h in held) + last >= 100_000:
-            found.append(_links([*held, part.slice(0, last)], per_cent))
+        if last and sum(h.num_rows for h in held) + last >= HELD:
+            yield _partners(pa.Table.from_batches([*held, part.slice(0, last)]), per_cent, wanted)
             held, part = [], part.slice(last)
-            if sum(f.shape[1] for f in found) > 2_000_000:
-                yield _stars(found)
-                found = found[:1]
         held.append(part)
     if held:
-        found.append(_links(held, per_cent))
-    yield _stars(found)
-
-
-def _stars(found: list[np.ndarray]) -> pa.RecordBatch:
-    """The same components with each set linked to the least only; groups that met at many words give the same links."""
-    pairs = np.concatenate(found, axis=1)
-    keys, node = np.unique(pairs, return_inverse=True)
-    least = least_reachable(len(keys), *node.reshape(2, -1))
-    some = least != np.arange(len(keys))
-    return pa.RecordBatch.from_arrays([pa.array(keys[some]), pa.array(keys[least[some]])], ["a", "b"])
-
-
-def _links(parts: list[pa.RecordBatch], per_cent: int) -> np.ndarray:
-    table = pa.Table.from_batches(parts)
-    word, at, n, parity, key = (table.column(c).to_numpy() for c in ("word", "at", "n", "parity", "key"))
-    at, n, parity = at.astype(np.int64), n.astype(np.int64), parity.view(np.uint64)
-    keys, node = np.unique(key, return_inverse=True)
-    label, found = np.arange(len(keys)), []
-    i, step = np.arange(len(word)), 1
+        yield _partners(pa.Table.from_batches(held), per_cent, wanted)
+
+
+def _partners(rows: pa.Table, per_cent: int, wanted) -> pa.RecordBatch:
+    """For each line at each word the nearest earlier line that may be similar, or all of them for ``wanted`` lines.
+
+    Each row is compared with the one before, the one before that, and so on,
+    all rows at once.  A row is through once it has found a partner.
+    """
+    word, key, n, at, *odd = (rows.column(c).to_numpy() for c in ("word", "key", "n", "at", "odd_0", "odd_1"))
+    # Of a line's copies only the first counts.
+    order = np.lexsort((np.arange(len(key)), key, word))
+    copy = np.append(False, (key[order[1:]] == key[order[:-1]]) & (word[order[1:]] == word[order[:-1]]))[: len(order)]
+    first = np.sort(order[~copy])
+    word, key, n, at, *odd = (c[first] for c in (word, key, n.astype(np.int64), at.astype(np.int64), *odd))
+    i = np.flatnonzero(_known(key, wanted[0])) if wanted else np.arange(len(key))
+    found, step = [np.zeros((2, 0), np.int64)], 1
     while len(i):
-        i = i[i + step < len(word)]
-        j = i + step
-        # Sizes only grow within a word, so a row is through once the next is too large.
-        on = (word[i] == word[j]) & (n[i] * 100 >= n[j] * per_cent)
-        i, j = i[on], j[on]
+        i = i[i >= step]
+        i = i[word[i] == word[i - step]]
+        j = i - step
         total = n[i] + n[j]
-        near = (1 + np.minimum(n[i] - at[i], n[j] - at[j]) - 1 + np.minimum(at[i], at[j])) * (100 + per_cent) >= total * per_cent
-        near &= np.bitwise_count(parity[i] ^ parity[j]) * (100 + per_cent) <= total * (100 - per_cent)
-        a, b = node[i[near]], node[j[near]]
-        new = label[a] != label[b]
-        if new.any():
-            a, b = a[new], b[new]
-            found.append(np.stack([keys[a], keys[b]]))
-            both = np.minimum(label[a], label[b])
-            np.minimum.at(label, label[a], both)
-            np.minimum.at(label, label[b], both)
-            label = label[label]
-            label = label[label]
+        near = (np.minimum(n[i] - at[i], n[j] - at[j]) + np.minimum(at[i], at[j])) * (100 + per_cent) >= total * per_cent
+        differ = sum(np.bitwise_count((o[i] ^ o[j]).view(np.uint64)).astype(np.int64) for o in odd)
+        near &= differ * (100 + per_cent) <= total * (100 - per_cent)
+        found.append(np.stack([key[i[near]], key[j[near]]]))
+        if not wanted:
+            i = i[~near]
         step += 1
-    return np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+    return pa.RecordBatch.from_arrays([*map(pa.array, np.concatenate(found, axis=1))], ["key", "earlier"])
 
 
-def _full_sets(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of the wanted lines of each text."""
+def _full_sets(parts: Iterator[pa.RecordBatch], known) -> Iterator[pa.RecordBatch]:
+    """The words of all lines that are to be compared, once for the copies within a slice."""
     for part in ta.slices(parts, "text"):
-        values, offsets, text, number = line_sets(part.column("text"))
-        place = {at: i for i, at in enumerate(zip(text.tolist(), number.tolist()))}
-        rows = []
-        for t, (row_id, wanted) in enumerate(zip(part.column("row_id").to_pylist(), part.column("wanted").to_pylist())):
-            for w in wanted:
-                i = place[t, w["line"]]
-                rows.append((row_id, *w.values(), values[offsets[i] : offsets[i + 1]].view(np.int64)))
-        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
-        names = ["row_id", "line", "place", "key", "component", "left", "right", "words"]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-
-
-def _later(group: pa.Table, per_cent: int) -> pa.Table:
-    """The sets of a cluster that have a similar one before them."""
-    group = group.sort_by([("place", "ascending"), ("row_id", "ascending"), ("line", "ascending")]).combine_chunks()
-    words = group["words"].combine_chunks()
-    values = words.flatten().to_numpy().view(np.uint64)
-    offsets = np.cumsum(np.append(0, words.value_lengths().to_numpy()))
-    n, parity = np.diff(offsets), parities(values, offsets)
-    ones, later = parity.sum(1), []
-    for i in range(1, len(n)):
-        total = n[:i] + n[i]
-        near = (ones[:i] + ones[i] - 2 * (parity[:i] @ parity[i])) * (100 + per_cent) <= total * (100 - per_cent)
-        own = values[offsets[i] : offsets[i + 1]]
-        for j in np.flatnonzero(near):
-            both = len(np.intersect1d(own, values[offsets[j] : offsets[j + 1]], assume_unique=True))
-            if both * 100 >= (total[j] - both) * per_cent:
-                later.append(i)
-                break
-    return pa.table({"key": group["key"].to_numpy()[later]})
+        values, offsets, _, _ = line_sets(part.column("text"))
+        keys, first = np.unique(np.asarray(set_keys(values, offsets)).view(np.int64), return_index=True)
+        some = _known(keys, known)
+        keys, first = keys[some], first[some]
+        n = offsets[first + 1] - offsets[first]
+        ends = np.cumsum(np.append(0, n))
+        words = values[np.arange(ends[-1]) - np.repeat(ends[:-1] - offsets[first], n)].view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.ListArray.from_arrays(ends.astype(np.int32), words)], ["key", "words"])

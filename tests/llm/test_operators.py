@@ -144,6 +144,25 @@ def test_repeated_short_lines(spark):
     assert got == {1: rows[0][1], 2: "\none two four\nx x x", 3: ""}
 
 
+def test_lines_near_the_limit(spark):
+    """Made-up lines of 4 to 300 words, each changed by about as much as similar lines may differ."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(60):
+        line = [f"v{rng.randrange(3000)}" for _ in range(rng.choice([4, 6, 9, 12, 40, 90, 300]))]
+        for _ in range(6):
+            changed = [w if rng.random() > 0.08 else f"v{rng.randrange(3000)}" for w in line]
+            rows.append((len(rows), " ".join(changed[: len(changed) - rng.randrange(len(changed) // 9 + 1)])))
+    rng.shuffle(rows)
+    got = {r.doc_id: r.kept.n_removed for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string").repartition(4)).collect()}
+    seen = []
+    for i, text in sorted(rows):
+        own = set(text.split())
+        assert got[i] == any(100 * len(own & s) >= 80 * len(own | s) for s in seen), i
+        seen.append(own)
+    assert 50 < sum(got.values()) < 310
+
+
 def test_near_duplicate_groups(docs, texts):
     sets = []
     for _, text, _ in texts:
