@@ -111,9 +111,8 @@ def _later_matches(texts: DataFrame, per_cent: int) -> DataFrame:
         for some in ta.text_slices(part.column("text")):
             yield ta.find_words(*ta.flat_bytes(some), ta.SPACED, lower=True).hashes
 
-    def filter_of(rows: DataFrame):
-        """A filter that knows every value of the only column of ``rows``."""
-        values = lambda part: iter([part.column(0).to_numpy()])
+    def filter_of(rows: DataFrame, values=lambda part: iter([part.column(0).to_numpy()])):
+        """A filter that knows every value that ``values`` finds in ``rows``."""
         return context.broadcast(sketches.merged_counts(rows, values, FILTER_BITS, rows=1, most=1)[0])
 
     often = context.broadcast(sketches.merged_counts(texts.select("text"), words, FREQUENCY_BITS, rows=1, most=(1 << 31) - 1)[0])
@@ -136,7 +135,14 @@ def _later_matches(texts: DataFrame, per_cent: int) -> DataFrame:
     missed = found.where("not similar")
     if missed.isEmpty():
         return found.where("similar").select("key")
-    wanted = filter_of(missed.select("key")), filter_of(missed.select(F.explode("words")))
+
+    def rarest(part: pa.RecordBatch) -> Iterator[np.ndarray]:
+        words = part.column(0)
+        values, offsets = words.flatten().to_numpy().view(np.uint64), np.cumsum(np.append(0, words.value_lengths().to_numpy()))
+        order, _, keep = _prefixes(values, offsets, per_cent, often.value)
+        yield values[order][keep]
+
+    wanted = filter_of(missed.select("key")), filter_of(missed.select("words"), rarest)
     again = compared(wanted).where("similar").select("key")
     return found.where("similar").select("key").unionAll(again).distinct()
 
@@ -145,6 +151,18 @@ def _known(keys: np.ndarray, shared) -> np.ndarray:
     return shared.value[sketches.cells(keys, FILTER_BITS)[0]] > 0
 
 
+def _prefixes(values: np.ndarray, offsets: np.ndarray, per_cent: int, often: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of each set from rare to frequent, their places, and which of them two similar sets need to meet."""
+    n = np.diff(offsets)
+    owner = np.repeat(np.arange(len(n)), n)
+    frequency = often[sketches.cells(values, FREQUENCY_BITS)[0]].astype(np.int64)
+    # Equally frequent words stay in the order of their hashes.
+    order = np.argsort(owner << 31 | frequency, kind="stable")
+    at = np.arange(len(owner)) - offsets[owner]
+    # A word that occurs in no other line leads to no partner.
+    return order, at, (at < (n - (n * per_cent + 99) // 100 + 1)[owner]) & (frequency[order] > 1)
+
+
 def _index(parts: Iterator[pa.RecordBatch], per_cent: int, often, wanted) -> Iterator[pa.RecordBatch]:
     """The rarest words of each distinct line, as many as two similar lines need to meet."""
     seen = np.zeros((2, 0), np.int64)
@@ -166,12 +184,7 @@ def _index(parts: Iterator[pa.RecordBatch], per_cent: int, often, wanted) -> Ite
         chosen[order] = (n[order] * 100 >= (n[order] + 1) * per_cent)
         values, n, chosen = values[np.repeat(chosen, n)], n[chosen], np.flatnonzero(chosen)
         offsets, owner = np.cumsum(np.append(0, n)), np.repeat(np.arange(len(n)), n)
-        frequency = often.value[sketches.cells(values, FREQUENCY_BITS)[0]].astype(np.int64)
-        # Equally frequent words stay in the order of their hashes.
-        order = np.argsort(owner << 31 | frequency, kind="stable")
-        at = np.arange(len(owner)) - offsets[owner]
-        # A word that occurs in no other line leads to no partner.
-        keep = (at < (n - (n * per_cent + 99) // 100 + 1)[owner]) & (frequency[order] > 1)
+        order, at, keep = _prefixes(values, offsets, per_cent, often.value)
         if wanted:
             keep &= _known(values[order], wanted[1])
         cell = (values >> np.uint64(64 - _WORD_BITS)).astype(np.uint64) & np.uint64(127)
