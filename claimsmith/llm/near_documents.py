@@ -23,6 +23,7 @@ from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsmith.llm import sketches
 from claimsmith.llm import textarrays as ta
 from claimsmith.llm.components import Forest, connected_components, in_blocks
 from claimsmith.llm.staging import ship_package, staged, with_row_ids
@@ -30,6 +31,8 @@ from claimsmith.llm.staging import ship_package, staged, with_row_ids
 SHINGLE = 5
 #: Sets up to this size have a segment for each shingle.
 SMALL = 64
+#: Cells of the filter that tells wanted rows from others, as a power of two.
+FILTER_BITS = 23
 #: Sets of a cluster that are compared in one task.
 BLOCK = 1_000
 _PARITY_BITS = 2_048
@@ -165,6 +168,46 @@ def similar_sets(values: np.ndarray, offsets: np.ndarray, per_cent: int) -> list
     return found
 
 
+def odd_cells(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Which cells hold an odd number of a set's members, as bits; there are twice as many cells as members or more.
+
+    The cells are a power of two, and the low bits of a member name its cell,
+    so sets of different sizes are compared by folding the longer list.
+    """
+    n = np.diff(offsets)
+    words = np.int64(1) << np.ceil(np.log2(np.maximum(n, 32) / 32)).astype(np.int64)
+    begin = np.cumsum(np.append(0, words))
+    cell = values & (np.repeat(words, n) * 64 - 1).astype(np.uint64)
+    bits = np.zeros(begin[-1], np.uint64)
+    at = np.repeat(begin[:-1], n) + (cell >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(bits, at, np.uint64(1) << (cell & np.uint64(63)))
+    return pa.ListArray.from_arrays(begin.astype(np.int32), bits.view(np.int64))
+
+
+def with_possible_partner(n: np.ndarray, odd: pa.ListArray, per_cent: int) -> np.ndarray:
+    """Which sets may be similar to another one, by their sizes and odd cells; none that is similar is left out."""
+    length, flat = odd.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64), odd.flatten().to_numpy().view(np.uint64)
+    begin, found = np.cumsum(length) - length, np.zeros(len(n), bool)
+    for words in np.unique(length):
+        own = np.flatnonzero(length == words)
+        # Similar sets are at most a quarter apart in size, so their lists are equally long, or one is twice as long.
+        larger = np.flatnonzero(length == 2 * words)
+        others = np.append(own, larger)
+        bits = flat[np.append(begin[own], begin[larger])[:, None] + np.arange(words)]
+        bits[len(own) :] ^= flat[begin[larger][:, None] + words + np.arange(words)]
+        step = max(1, (1 << 21) // (len(others) * int(words)))
+        for at in range(0, len(own), step):
+            part = own[at : at + step]
+            apart = np.zeros((len(part), len(others)), np.int64)
+            for word in range(words):
+                apart += np.bitwise_count(bits[at : at + step, word, None] ^ bits[None, :, word])
+            total = n[part][:, None] + n[others]
+            near = (apart * (100 + per_cent) <= total * (100 - per_cent)) & (part[:, None] != others)
+            found[part] |= near.any(1)
+            found[others] |= near.any(0)
+    return found
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", per_cent: int = 80) -> DataFrame:
     """Per document its id, ``n_shingles`` and ``component_id``, the least id it is linked with directly or through others.
 
@@ -182,14 +225,26 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def describe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in ta.slices(parts, "text"):
             values, offsets = shingle_sets(part.column("text"))
-            columns = [part.column("row_id"), part.column("id"), pa.array(np.diff(offsets)), pa.array(set_keys(values, offsets))]
-            yield pa.RecordBatch.from_arrays(columns, ["row_id", "id", "n", "node"])
+            columns = [part.column("row_id"), part.column("id"), pa.array(np.diff(offsets)), pa.array(set_keys(values, offsets)), odd_cells(values, offsets)]
+            yield pa.RecordBatch.from_arrays(columns, ["row_id", "id", "n", "node", "odd"])
 
-    sets = staged(texts.mapInArrow(describe, "row_id bigint, id bigint, n bigint, node bigint"), "shingle-sets")
+    described = staged(texts.mapInArrow(describe, "row_id bigint, id bigint, n bigint, node bigint, odd array<bigint>"), "shingle-sets")
+    sets = described.drop("odd")
     clusters = staged(connected_components(_candidates(texts, per_cent)), "clusters")
     # One text of each distinct set is compared.
-    examples = staged(sets.where("n > 0").join(clusters, "node").groupBy("node", "component").agg(F.min("row_id").alias("row_id")), "examples")
-    members = in_blocks(examples, "component", "node", BLOCK).join(texts.select("row_id", "text"), "row_id")
+    first = F.min_by(F.struct("n", "odd"), "row_id").alias("set")
+    examples = described.where("n > 0").join(clusters, "node").groupBy("node", "component").agg(F.min("row_id").alias("row_id"), first)
+    examples = staged(examples.select("node", "component", "row_id", "set.*"), "examples")
+
+    def possible(group: pa.Table) -> pa.Table:
+        some = with_possible_partner(group["n"].to_numpy(), group["odd"].combine_chunks(), per_cent)
+        return pa.table({"node": group["node"].to_numpy()[some]})
+
+    # Most members of a cluster share some passage only. They drop out before any text is moved.
+    sketched = in_blocks(examples, "component", "node", BLOCK).select("component", "left", "right", "node", "n", "odd")
+    nodes = sketched.groupBy("component", "left", "right").applyInArrow(possible, "node bigint").distinct()
+    examples = staged(examples.drop("n", "odd").join(nodes, "node"), "possible-copies")
+    members = in_blocks(examples, "component", "node", BLOCK).join(_texts_of(texts, examples), "row_id")
 
     def compare(group: pa.Table) -> pa.Table:
         parts = [shingle_sets(p) for chunk in group["text"].chunks for p in ta.text_slices(chunk)]
@@ -209,6 +264,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return sets.join(named, "node", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce(own, "id").alias("component_id"))
 
 
+def _texts_of(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts of the wanted rows and of a few others that the filter takes for them, so that a join moves no more."""
+    mixed = lambda part: ta.mix(part.column("row_id").to_numpy().view(np.uint64))
+    counts = sketches.merged_counts(rows.select("row_id"), lambda part: iter([mixed(part)]), FILTER_BITS, rows=1, most=1)[0]
+    known = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def wanted(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            yield part.filter(pa.array(known.value[sketches.cells(mixed(part), FILTER_BITS)[0]] > 0))
+
+    return texts.select("row_id", "text").mapInArrow(wanted, "row_id bigint, text string")
+
+
 def _candidates(texts: DataFrame, per_cent: int) -> DataFrame:
     """Links between sets that share an index entry, enough to connect all that do."""
     for seed in itertools.count():
