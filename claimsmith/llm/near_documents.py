@@ -200,7 +200,7 @@ def with_possible_partner(n: np.ndarray, odd: pa.ListArray, per_cent: int) -> np
             part = own[at : at + step]
             apart = np.zeros((len(part), len(others)), np.int64)
             for word in range(words):
-                apart += np.bitwise_count(bits[at : at + step, word, None] ^ bits[None, :, word])
+                apart += np.bitwise_count(bits[at : at + len(part), word, None] ^ bits[None, :, word])
             total = n[part][:, None] + n[others]
             near = (apart * (100 + per_cent) <= total * (100 - per_cent)) & (part[:, None] != others)
             found[part] |= near.any(1)

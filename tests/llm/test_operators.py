@@ -179,6 +179,20 @@ def test_near_duplicate_groups(docs, texts):
     assert Counter(map(tuple, near_documents.near_duplicate_groups(docs).collect())) == expected
 
 
+def test_no_similar_set_is_ruled_out():
+    rng = np.random.default_rng(5)
+    sets = []
+    for n in [1, 5, 30, 31, 35, 64, 70, 500, 520, 900] * 12:
+        own = rng.integers(0, 1 << 63, n, dtype=np.uint64)
+        sets += [np.unique(own), np.unique(np.append(own[: n - n // 10], rng.integers(0, 1 << 63, n // 11, dtype=np.uint64)))]
+        sets.append(np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64)))
+    values, offsets = np.concatenate(sets), np.cumsum([0, *map(len, sets)])
+    found = near_documents.with_possible_partner(np.diff(offsets), near_documents.odd_cells(values, offsets), 80)
+    whole = [set(s.tolist()) for s in sets]
+    similar = [any(i != j and 100 * len(a & b) >= 80 * len(a | b) for j, b in enumerate(whole)) for i, a in enumerate(whole)]
+    assert found[similar].all() and sum(similar) > 200 and found.sum() < len(sets) - 80
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(300, 16))
