@@ -15,7 +15,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from claimsmith.session import build_session  # noqa: E402
+from claimsmith.session import build_session
 
 
 def data_root() -> str:
