@@ -104,7 +104,7 @@ def scan(index: BenchmarkIndex, texts: pa.Array) -> pa.Array:
     stop = np.flatnonzero(hit[:-1] & (~hit[1:] | edge))
     text = owner[first] if len(first) else first
     pairs = np.unique(np.stack([owner[start], item]), axis=1) if len(start) else np.zeros((2, 0), np.int64)
-    names = [sorted(set(index.ids[part])) for part in np.split(pairs[1], np.searchsorted(pairs[0], np.arange(1, n)))]
+    names = [sorted(set(index.ids[part]) - {None}) for part in np.split(pairs[1], np.searchsorted(pairs[0], np.arange(1, n)))]
     base = words.offsets[:-1][text]
     spans = pa.StructArray.from_arrays([pa.array(first - base), pa.array(stop - base)], ["first", "stop"])
     offsets = pa.array(np.searchsorted(text, np.arange(n + 1)).astype(np.int32))
@@ -144,7 +144,7 @@ def find_benchmark_passages(
     characters outside ASCII.  A range is covered by windows of ``window``
     words that also stand in an item; an item with fewer words counts where
     it occurs as a whole.  Null texts and texts without words match nothing,
-    and neither do null items.  Repeated rows are treated alike; rows of one
+    and neither do null items.  An item without an id is found, but not named.  Repeated rows are treated alike; rows of one
     item id count as one item.
 
     The benchmark is broadcast in blocks of at most about ``block_bytes`` of

@@ -138,6 +138,15 @@ def test_repeated_lines(docs, texts):
         assert r.kept.text == (None if r.text is None else "\n".join(kept))
 
 
+def test_benchmark_items_without_an_id_are_found_but_not_named(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four"), (3, None)], "doc_id int, text string")
+    items = spark.createDataFrame([(None, "one two"), ("b", "two three"), (None, "four")], "item_id string, text string")
+    found = {r.doc_id: r.found for r in decontamination.find_benchmark_passages(docs, items).collect()}
+    assert {i: (f.n_words, [tuple(s) for s in f.spans], f["items"]) for i, f in found.items()} == {
+        1: (3, [(0, 3)], ["b"]), 2: (1, [(0, 1)], []), 3: (0, [], [])
+    }
+
+
 def test_repeated_short_lines(spark):
     rows = [(1, "All rights reserved.\n\n한국어문장입니다\nfour plain words here\none two three"), (2, "한국어문장입니다\n\nall  rights reserved.\nfour plain words here too\none two four\nx x x"), (3, "x\n")]
     got = {r.doc_id: r.kept.text for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
