@@ -3,9 +3,12 @@
 All pages of a host are merged into one tree of element paths.  A node that
 shows the same content in the same layout on many pages has little entropy
 and so little importance: it belongs to the template.  Each page loses the
-branches of low importance, and those whose element names or classes say
-that they are menus, adverts and the like, which also serves hosts with too
-few pages to compare.  A branch that is or holds an article is never lost.
+branches of low importance, and those whose element or class says that they
+are a menu, an advert, reader comments and the like.  Names count only if all
+of their words speak of such a part: ``share-buttons`` does, ``share-price``
+is left to the tree.  The page's main article is never lost, whatever it is
+wrapped in; articles within other parts, such as comments and teasers, go
+with them.
 """
 
 from __future__ import annotations
@@ -29,18 +32,27 @@ _ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select"
 _RAW = {"script", "style", "title", "textarea", "noscript", "template", "xmp"}
 _VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr", "param"}
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
-#: Words in a class or id that mark a part as something else than main text.
+#: Words in a class, id or role that mark a part as something else than main text.
 _MARKS = set(
-    "ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form menu nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies respond share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "disqus footer form menu nav navbar navigation newsletter notice pager pagination popup promo related replies respond share sharing sidebar "
+    "social sponsor sponsored subscribe teaser teasers toolbar widget widgets".split()
 )
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+#: Words that only say where or how such a part is shown.
+_PLACES = set(
+    "area bar block body bottom box btn button buttons column container content entry global group head icons inline inner item items left links list "
+    "main media page panel post posts primary reader right row secondary section side signup site slot text top unit user wrap wrapper".split()
+)
+_OPENING = re.compile(r"<(?:!--|[!?]|/?[a-zA-Z])")
+_QUOTED = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
+_PLAIN = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that hold main text by definition, and a path that leads to or through one.
 _ARTICLES = {"article", "main"}
 _ARTICLE_PATH = r"/(article|main)([./]|$)"
+#: Levels of nesting that paths tell apart; what lies deeper is judged with the last of them.
+DEEPEST = 100
 #: Pages that must show a node before its entropy says anything.
 LEAST_PAGES = 8
 #: Nodes below this importance are template.
@@ -48,23 +60,29 @@ LEAST_IMPORTANCE = 0.2
 _PRESENTATION = 0.1
 
 
+def _is_mark(name: str) -> bool:
+    """Whether a class, id or role says that its element is no main text."""
+    parts = {p.lower() for p in _PARTS.findall(name)}
+    return not parts.isdisjoint(_MARKS) and parts <= _MARKS | _PLACES
+
+
 class _Element:
     """An open or closed element of a page."""
 
-    __slots__ = ("name", "kind", "parent", "children", "aside", "in_article", "has_article", "path")
+    __slots__ = ("name", "kind", "parent", "children", "depth", "aside", "asides", "article", "size", "spared", "inline", "path")
 
-    def __init__(self, name: str, kind: str, parent: _Element | None):
+    def __init__(self, name: str, words: list[str], parent: _Element | None, inline: bool = False):
         # These two have a meaning in paths, and some class names hold them.
-        self.name, self.kind, self.parent = name, kind.replace("/", "_").replace("!", "_"), parent
+        self.name, self.kind, self.parent = name, ".".join([name, *words]).replace("/", "_").replace("!", "_"), parent
         self.children: list[str] = []
-        self.aside = False
-        self.has_article = name in _ARTICLES
-        self.in_article = self.has_article or parent is not None and parent.in_article
+        self.depth = parent.depth + 1 if parent else 0
+        #: The nearest article around this element, itself included.
+        self.article = self if name in _ARTICLES else parent and parent.article
+        self.aside = name in _ASIDE or name == "header" and self.article is None or name not in ("html", "body") and any(map(_is_mark, words))
+        # Some sites wrap the whole page in a form, so a form alone doesn't count against an article.
+        self.asides = (parent.asides if parent else 0) + (self.aside and name != "form")
+        self.size, self.spared, self.inline = 0, False, inline
         self.path: str | None = None if parent else ""
-        if self.has_article:
-            while parent is not None and not parent.has_article:
-                parent.has_article = True
-                parent = parent.parent
 
     def full_path(self) -> str:
         """The kinds of all elements down to this one; only final once the page is read."""
@@ -74,80 +92,149 @@ class _Element:
             element = element.parent
         path = element.path
         for element in reversed(above):
-            path = element.path = f"{path}/{element.kind}{'!' if element.aside and not element.has_article else ''}"
+            aside = element.aside and not element.spared
+            if element.depth <= DEEPEST:
+                path = f"{path}/{element.kind}{'!' if aside else ''}"
+            elif aside and not path.endswith("!"):
+                path += "!"
+            element.path = path
         return path
 
 
+def _tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start and stop of each tag, its slash, lower-case name and attributes.
+
+    Comments, declarations and elements like scripts come whole and without a
+    name.  Time is linear for any page: after a tag whose quotes never close,
+    the tags of the page end at their first ``>``.
+    """
+    at, last, pattern = 0, page.rfind(">"), _QUOTED
+    while opening := _OPENING.search(page, at):
+        start, at = opening.span()
+        if opening[0] == "<!--":
+            stop = page.find("-->", at)
+            at = stop + 3 if stop >= 0 else len(page)
+            yield start, at, "", "", ""
+        elif start > last:
+            continue
+        elif opening[0] in ("<!", "<?"):
+            at = page.index(">", start) + 1
+            yield start, at, "", "", ""
+        else:
+            tag = pattern.match(page, start)
+            if tag is None:
+                pattern = _PLAIN
+                tag = pattern.match(page, start)
+            at, name = tag.end(), tag[2].lower()
+            if name in _RAW:
+                if not tag[1]:
+                    close = re.compile(rf"</{re.escape(name)}\b", re.I).search(page, at)
+                    at = page.find(">", close.end()) + 1 if close else 0
+                    at = at or len(page)
+                name = ""
+            yield start, at, tag[1], name, tag[3]
+
+
+def _spare_main_article(articles: list[_Element]) -> None:
+    """Mark the page's main article and all around it as main text: the longest of those in the fewest other parts."""
+    element = min((a for a in articles if a.size), key=lambda a: (a.asides, -a.size), default=None)
+    while element is not None:
+        element.spared = True
+        element = element.parent
+
+
 def blocks(page: str, layouts: list[tuple[str, int]] | None = None) -> list[tuple[str, str]]:
     """The text blocks of a page in order, each with the path of its element.
 
     A path names the open elements with their classes; parts that are no main
-    text by name are marked with ``!``, unless they hold an article.  Character
-    references are decoded and white space is reduced to single spaces.
-    ``layouts`` receives the path of each element with a hash of the kinds of
-    its children.
+    text by name are marked with ``!``, unless they hold the page's main
+    article.  Character references are decoded and white space is reduced to
+    single spaces.  ``layouts`` receives the path of each element with a hash
+    of the kinds of its children.
     """
     found: list[tuple[_Element, str]] = []
     text: list[str] = []
-    stack, closed = [_Element("", "", None)], []
-    at, end = 0, len(page)
+    stack, closed, articles = [_Element("", [], None)], [], []
+    still_open: dict[str, int] = defaultdict(int)
+    at = 0
+
+    def block_at() -> int:
+        """The place of the innermost open element that isn't inline."""
+        return next(i for i in range(len(stack) - 1, -1, -1) if not stack[i].inline)
 
     def flush() -> None:
         block = " ".join(entities.unescape("".join(text)).split())
         text.clear()
         if block:
-            found.append((stack[-1], block))
+            element = stack[block_at()]
+            found.append((element, block))
+            if element.article and element.asides == element.article.asides:
+                element.article.size += len(block)
 
     def close(depth: int) -> None:
-        closed.extend(reversed(stack[depth:]))
+        for element in reversed(stack[depth:]):
+            still_open[element.name] -= 1
+            if not element.inline:
+                closed.append(element)
         del stack[depth:]
 
-    while at < end:
-        tag = _TAG.search(page, at)
-        if tag is None:
-            text.append(page[at:])
-            break
-        text.append(page[at : tag.start()])
-        at = tag.end()
-        name = (tag[2] or "").lower()
+    def open_element(element: _Element) -> None:
+        still_open[element.name] += 1
+        stack.append(element)
+
+    for start, stop, slash, name, attributes in _tags(page):
+        # Inline elements are only kept track of where they are adverts and the like, whose text is left out.
+        if not stack[-1].inline:
+            text.append(page[at:start])
+        at = stop
         if not name:
             continue
-        if name in _RAW:
-            if not tag[1]:
-                stop = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-                at = stop.end() if stop else end
-        elif name in _INLINE:
-            continue
+        if name in _INLINE:
+            if slash:
+                if stack[-1].inline and still_open[name]:
+                    depth = next((i for i in range(len(stack) - 1, block_at(), -1) if stack[i].name == name), 0)
+                    if depth:
+                        close(depth)
+            elif stack[-1].inline or _NAMES.search(attributes):
+                element = _Element(name, _names(attributes), stack[-1], inline=True)
+                if element.aside or stack[-1].inline:
+                    open_element(element)
         elif name == "br":
             text.append(" ")
-        elif tag[1]:
+        elif slash:
             flush()
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
-            if depth:
-                close(depth)
+            if still_open[name]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name))
         else:
             flush()
             # Items end where the next begins; a paragraph ends at any other block.
-            if name in ("li", "tr", "td", "th", "dt", "dd", "option") and stack[-1].name == name or stack[-1].name == "p":
-                close(len(stack) - 1)
+            depth = block_at()
+            if name in ("li", "tr", "td", "th", "dt", "dd", "option") and stack[depth].name == name or stack[depth].name == "p":
+                close(depth)
             if name in _VOID:
                 continue
-            words = [w for m in _NAMES.finditer(tag[3]) for w in (m[1] or m[2] or m[3] or "").split()]
-            element = _Element(name, ".".join([name, *words]), stack[-1])
-            element.aside = name in _ASIDE or name == "header" and not element.in_article
-            if name not in ("html", "body"):
-                element.aside = element.aside or any(p.lower() in _MARKS for w in words for p in _PARTS.findall(w))
+            element = _Element(name, _names(attributes), stack[-1])
             siblings = stack[-1].children
             if not siblings or siblings[-1] != element.kind:
                 siblings.append(element.kind)
-            stack.append(element)
+            if name in _ARTICLES:
+                articles.append(element)
+            open_element(element)
+    if not stack[-1].inline:
+        text.append(page[at:])
     flush()
     close(1)
+    _spare_main_article(articles)
     if layouts is not None:
         layouts.extend((e.full_path(), zlib.crc32(" ".join(e.children).encode("utf-8", "surrogatepass"))) for e in closed)
     return [(element.full_path(), block) for element, block in found]
 
 
+def _names(attributes: str) -> list[str]:
+    """All words of the class, id and role attributes."""
+    return [w for m in _NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").split()]
+
+
 def template_branches(pages: DataFrame, html_col: str = "html", host_col: str = "host") -> DataFrame:
     """One row (host, path) for each branch of a host's merged pages that is template.
 
@@ -201,17 +288,18 @@ def template_branches(pages: DataFrame, html_col: str = "html", host_col: str =
 
 def main_text(page: str | None, template: Collection[str] = ()) -> str:
     """The blocks of a page outside its site's template, one per line."""
-    kept, template = [], frozenset(template)
-    for path, text in blocks(page or ""):
-        if "!" not in path and template.isdisjoint(accumulate(path.split("/"), "{}/{}".format)):
-            kept.append(text)
-    return "\n".join(kept)
+    template, kept = frozenset(template), {}
+    found = blocks(page or "")
+    for path in {path for path, _ in found}:
+        kept[path] = "!" not in path and template.isdisjoint(accumulate(path.split("/"), "{}/{}".format))
+    return "\n".join(text for path, text in found if kept[path])
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", to: str = "text") -> DataFrame:
     """``pages`` plus the main text of each whole page; empty if the html is null or holds none.
 
-    Pages without a url count as one site.
+    Pages without a url count as one site.  Repeated rows are treated alike.
+    Time is linear in a page's length, however broken its markup.
     """
     ship_package(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))

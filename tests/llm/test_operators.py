@@ -247,6 +247,34 @@ def test_main_text_keeps_articles(spark):
     assert got == {i: "Title\nSame text" for i in range(40)} | {40: "Title\nSame text\nOur site, since 1999"}
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        # Made-up pages.  Comments and teasers are often articles themselves.
+        ('<article class="post"><p>Short</article><div id="comments"><article class="comment-body">A much longer comment</article></div>', "Short"),
+        ("<aside><article>A teaser of many words</article></aside><form><article>Text</article></form>", "Text"),
+        ("<main><article>One</article><article>Two</article><ul><li class='teaser'><article>Three</article></ul></main>", "One\nTwo"),
+        # Names that only hold such a word are no reason to drop a part.
+        ('<main><p class="share-price">Up 3%</p><div id="widget-theory">Proof</div><div class="share-buttons">no</div></main>', "Up 3%\nProof"),
+        # Inline adverts go, with all within them, and leave the sentence whole.
+        ('<p>Read <span class="ad">Buy <span>now</span> or never</span> on <a class="link" href="/ad">here</a></p>', "Read on here"),
+        ('<p>One <span class="ad">never closed<p>Two', "One\nTwo"),
+        ("a < b <p>c <!-- </p> --> d<p ", "a < b\nc d<p"),
+        ('<p title=">">a</p><p title="x>b</p>', "a\nb"),
+    ],
+)
+def test_main_text_of_odd_pages(page, text):
+    assert main_text.main_text(page) == text
+
+
+def test_main_text_keeps_the_text_of_deep_and_broken_pages():
+    n = 50_000
+    assert main_text.main_text("<div>text" * n) == "\n".join(["text"] * n)
+    assert main_text.main_text("<div></x>" * n + "end") == "end"
+    assert len(main_text.main_text("<p " * n)) == 3 * n - 1
+    assert main_text.main_text("<div>" * 300 + "<nav>menu</nav>text") == "text"
+
+
 def test_template_branches_of_changing_names(spark):
     # Made-up pages: each has a class of its own, so only branches that many pages show are worth a row.
     page = '<div class="post-{0}"><p>Own text {0}</div><div class="about">Our site, since 1999</div>'
