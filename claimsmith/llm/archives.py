@@ -38,15 +38,18 @@ def digest(payload: bytes) -> str:
 
 
 def record(page_id: int, url: str | None, payload: bytes, payload_digest: str, refers_to: int | None) -> tuple[str, bytes]:
-    """A record's id and bytes.  A revisit leaves its payload out and names the record that holds it."""
-    record_id = f"urn:page:{page_id}"
+    """A record's id and bytes.  A revisit leaves its payload out and names the record that holds it.
+
+    The digest is part of the id, since a page stored again with other content keeps its page id.
+    """
+    record_id = f"urn:page:{page_id}:{payload_digest}"
     uri = "".join(c if c > " " else f"%{ord(c):02X}" for c in url or "")
     headers = [
         "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{record_id}>",
         "WARC-Date: 1970-01-01T00:00:00Z", f"WARC-Target-URI: {uri}", f"WARC-Payload-Digest: sha1:{payload_digest}",
     ]
     if refers_to is not None:
-        headers += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{refers_to}>"]
+        headers += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{refers_to}:{payload_digest}>"]
         payload = b""
     headers += ["Content-Type: text/html", f"Content-Length: {len(payload)}", "", ""]
     return record_id, "\r\n".join(headers).encode("utf-8", "surrogatepass") + payload + b"\r\n\r\n"
@@ -111,7 +114,8 @@ def first_copies(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
 
     Payloads below ``least_bytes`` refer to nothing.  Copies are told by
     their SHA-256; each task first reduces its copies to one row, so a page
-    stored a million times burdens no single task.
+    stored a million times burdens no single task.  Where rows repeat the
+    least id itself, none of them refers to another.
     """
     payload = F.coalesce(F.col(html_col), F.lit(""))
     keyed = pages.withColumn("__payload", F.sha2(payload, 256))
@@ -127,8 +131,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_col: str = "p
     ``folder`` must be shared storage; by default it is a new one below the
     session's checkpoint folder.  ``pages`` needs the column ``refers_to`` of
     ``first_copies``.  A null html is an empty payload, a null url an empty
-    target; a page without an id is a response of its own.  Files of a task that failed or ran twice
-    stay unmentioned in the index and so are never read.
+    target; a page without an id is a response of its own.  Every row gets a
+    record, repeated or not.  A page is held in memory whole.  Files of a task
+    that failed or ran twice stay unmentioned in the index and so are never read.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -185,9 +190,9 @@ def read_records(index: DataFrame) -> DataFrame:
                         frame = unpack.decompress(f.read_at(row["frame_bytes"], row["frame_start"]))
                     held = row["bundle"], row["frame"]
                 headers, payload = parse_record(frame[row["offset"] : row["offset"] + row["length"]])
-                refers_to = headers.get("WARC-Refers-To", "").strip("<>").rpartition(":")[2]
+                refers_to = headers["WARC-Refers-To"].split(":")[2] if "WARC-Refers-To" in headers else None
                 payload_digest = headers["WARC-Payload-Digest"].rpartition(":")[2]
-                out.append((row["page_id"], headers["WARC-Type"], int(refers_to) if refers_to else None, headers["WARC-Target-URI"], payload_digest, payload))
+                out.append((row["page_id"], headers["WARC-Type"], refers_to and int(refers_to), headers["WARC-Target-URI"], payload_digest, payload))
             if out:
                 kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], RECORD.replace(",", "").split()[::2])

@@ -144,8 +144,9 @@ def find_benchmark_passages(
     characters outside ASCII.  A range is covered by windows of ``window``
     words that also stand in an item; an item with fewer words counts where
     it occurs as a whole.  Null texts and texts without words match nothing,
-    and neither do null items.  An item without an id is found, but not named.  Repeated rows are treated alike; rows of one
-    item id count as one item.
+    and neither do null items.  An item without an id is found, but not named.
+    Repeated rows are treated alike; rows of one item id count as one item.  A
+    column that is already named ``to`` is replaced.
 
     The benchmark is broadcast in blocks of at most about ``block_bytes`` of
     text (one item is never cut).  A benchmark of several blocks takes one
@@ -158,10 +159,10 @@ def find_benchmark_passages(
         found = _scanner(docs.sparkSession.sparkContext.broadcast(index))
         if columns:
             docs = staged(docs, "benchmark-pass")
-        columns.append(f"{to}_{len(columns)}")
+        columns.append(f"__benchmark_{len(columns)}")
         docs = docs.withColumn(columns[-1], found(F.col(text_col)))
     if len(columns) == 1:
-        return docs.withColumnRenamed(columns[0], to)
+        return docs.withColumn(to, F.col(columns[0])).drop(*columns)
     spans = F.array_sort(F.flatten(F.array(*[F.col(c).spans for c in columns])))
     items = F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(c)["items"] for c in columns]))))
     both = F.struct(F.col(columns[0]).n_words.alias("n_words"), _joined(spans).alias("spans"), items.alias("items"))

@@ -70,9 +70,10 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     records = archives.read_records(archives.write_archives(pages))
     own = F.octet_length("payload").cast("long")
     found = staged(records.select("page_id", own.alias("payload_bytes"), "payload_digest", "record_type", "refers_to"), "records-read")
-    full = found.where("refers_to is null").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"))
     # A revisit holds no payload of its own; its size is that of the record it refers to.
-    revisits = found.where("refers_to is not null").join(full, "refers_to").withColumn("payload_bytes", F.col("full_bytes"))
+    full = found.where("refers_to is null").groupBy(F.col("page_id").alias("refers_to"), "payload_digest").agg(F.max("payload_bytes").alias("full_bytes"))
+    revisits = found.where("refers_to is not null").join(staged(full, "full-sizes"), ["refers_to", "payload_digest"])
+    revisits = revisits.withColumn("payload_bytes", F.col("full_bytes"))
     return found.where("refers_to is null").unionByName(revisits.select(found.columns))
 
 

@@ -147,6 +147,15 @@ def test_benchmark_items_without_an_id_are_found_but_not_named(spark):
     }
 
 
+def test_benchmark_passages_beside_columns_of_the_same_name(spark):
+    docs = spark.createDataFrame([("one two three", 1, 2)], "text string, found int, found_0 int")
+    items = spark.createDataFrame([("a", "one two"), ("b", "three")], "item_id string, text string")
+    for block_bytes in (1 << 20, 1):
+        row = decontamination.find_benchmark_passages(docs, items, block_bytes=block_bytes)
+        assert sorted(row.columns) == ["found", "found_0", "text"]
+        assert [(r.found_0, r.found["items"]) for r in row.collect()] == [(2, ["a", "b"])]
+
+
 def test_repeated_short_lines(spark):
     rows = [(1, "All rights reserved.\n\n한국어문장입니다\nfour plain words here\none two three"), (2, "한국어문장입니다\n\nall  rights reserved.\nfour plain words here too\none two four\nx x x"), (3, "x\n")]
     got = {r.doc_id: r.kept.text for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
