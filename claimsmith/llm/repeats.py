@@ -22,7 +22,8 @@ from claimsmith.llm import textarrays as ta
 from claimsmith.llm.staging import staged
 
 RUNS = "row_id bigint, place bigint, low int, high int, gram bigint, context bigint"
-#: Contexts of one anchor that a task compares at a time; beyond it the anchor's windows are split by hash.
+WINDOWS = "gram bigint, context bigint, n bigint, first bigint, share int, windows binary, starts binary"
+#: Contexts of one anchor whose windows a task compares; with more of them, the anchor's windows are dealt to several tasks by hash.
 CONTEXTS = 5_000
 Symbols = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -89,11 +90,11 @@ def repeated_ranges(docs: DataFrame, runs: DataFrame, symbols: Symbols, length:
     examples = examples.groupBy(F.col("at.row_id").alias("row_id")).agg(
         F.collect_list(F.struct("at.low", "at.high", "gram", "context", "n", "first", "contexts")).alias("examples")
     )
+    most = CONTEXTS
     windows = docs.select("row_id", "text").join(examples, "row_id").select("text", "examples").mapInArrow(
-        lambda parts: _windows(parts, symbols, length), "gram bigint, context bigint, n bigint, first bigint, contexts bigint, windows binary"
+        lambda parts: _windows(parts, symbols, length, most), WINDOWS
     )
-    split = F.explode(F.sequence(F.lit(0), ((F.col("contexts") - 1) / CONTEXTS).cast("int")))
-    windows = windows.select("*", split.alias("share")).repartition("gram", "share").sortWithinPartitions("gram", "share")
+    windows = windows.repartition("gram", "share").sortWithinPartitions("gram", "share")
     partly = windows.mapInArrow(lambda parts: _compare(parts, keep_first), "gram bigint, context bigint, starts array<int>")
     partly = partly.groupBy("gram", "context").agg(F.array_sort(F.flatten(F.collect_list("starts"))).alias("starts"))
     repeated = contexts.join(partly, ["gram", "context"], "left").where("n > 1 or starts is not null")
@@ -105,8 +106,9 @@ def repeated_ranges(docs: DataFrame, runs: DataFrame, symbols: Symbols, length:
     return found.where("spans is not null").groupBy("row_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
-def _windows(parts: Iterator[pa.RecordBatch], symbols: Symbols, length: int) -> Iterator[pa.RecordBatch]:
-    """The hashes of all windows of each example run."""
+def _windows(parts: Iterator[pa.RecordBatch], symbols: Symbols, length: int, most: int) -> Iterator[pa.RecordBatch]:
+    """The hashes of all windows of each example run; those of a hot anchor in shares, each with the places of its windows."""
+    names = WINDOWS.replace(",", "").split()[::2]
     for part in ta.slices(parts, "text"):
         values, offsets = symbols(part.column("text"))
         hashes = ta.PrefixHash(values)
@@ -115,11 +117,28 @@ def _windows(parts: Iterator[pa.RecordBatch], symbols: Symbols, length: int) ->
         base = np.repeat(offsets[:-1], lists.value_lengths().to_numpy())
         low, high = (base + rows.field(i).to_numpy() for i in (0, 1))
         n = high - low + 1
-        cuts = np.cumsum(np.append(0, n))
-        starts = np.arange(cuts[-1]) - np.repeat(cuts[:-1] - low, n)
-        data = hashes.runs(starts, starts + length)
-        binary = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer((8 * cuts).astype(np.int32)), pa.py_buffer(data)])
-        yield pa.RecordBatch.from_arrays([rows.field(i) for i in range(2, 7)] + [binary], ["gram", "context", "n", "first", "contexts", "windows"])
+        shares = (rows.field(6).to_numpy() - 1) // most + 1
+        for some in (np.flatnonzero(shares == 1), np.flatnonzero(shares > 1)):
+            cuts = np.cumsum(np.append(0, n[some]))
+            row = np.repeat(np.arange(len(some)), n[some])
+            place = np.arange(cuts[-1]) - cuts[row]
+            starts = place + low[some][row]
+            data = np.asarray(hashes.runs(starts, starts + length)).view(np.uint64)
+            share, places = np.zeros(len(some), np.int32), pa.nulls(len(some), pa.binary())
+            if len(some) and shares[some[0]] > 1:
+                dealt = (data % shares[some][row].astype(np.uint64)).astype(np.int32)
+                order = np.lexsort((dealt, row))
+                data, place, row, dealt = data[order], place[order], row[order], dealt[order]
+                edges = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (dealt[1:] != dealt[:-1])))
+                some, share, cuts = some[row[edges]], dealt[edges], np.append(edges, len(row))
+                places = _binary(place.astype(np.int32), cuts)
+            kept = [rows.field(i).take(pa.array(some)) for i in range(2, 6)]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(share), _binary(data, cuts), places], names)
+
+
+def _binary(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The stretches of an array between ``cuts`` as bytes."""
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((data.itemsize * cuts).astype(np.int32)), pa.py_buffer(data)])
 
 
 def _compare(parts: Iterator[pa.RecordBatch], keep_first: bool) -> Iterator[pa.RecordBatch]:
@@ -145,14 +164,11 @@ def _compare(parts: Iterator[pa.RecordBatch], keep_first: bool) -> Iterator[pa.R
 
 def _shared_windows(parts: list[pa.RecordBatch], keep_first: bool) -> pa.RecordBatch:
     table = pa.Table.from_batches(parts).combine_chunks()
-    gram, context, n, first, contexts, share = (table.column(c).to_numpy() for c in ("gram", "context", "n", "first", "contexts", "share"))
-    sizes = np.array([len(w) // 8 for w in table.column("windows").to_pylist()])
-    windows = np.frombuffer(b"".join(table.column("windows").to_pylist()), np.uint64)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    start = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    shares = (contexts - 1) // CONTEXTS + 1
-    own = np.flatnonzero((windows % shares[row].astype(np.uint64)).astype(np.int64) == share[row])
-    windows, row, start = windows[own], row[own], start[own]
+    gram, context, n, first = (table.column(c).to_numpy() for c in ("gram", "context", "n", "first"))
+    data, places = table.column("windows").to_pylist(), table.column("starts").to_pylist()
+    windows = np.frombuffer(b"".join(data), np.uint64)
+    row = np.repeat(np.arange(len(data)), [len(w) // 8 for w in data])
+    start = np.concatenate([np.arange(len(w) // 8) if p is None else np.frombuffer(p, np.int32) for w, p in zip(data, places)])
     order = np.lexsort((windows, gram[row]))
     windows, row, start = windows[order], row[order], start[order]
     edge = np.flatnonzero(np.append(True, (windows[1:] != windows[:-1]) | (gram[row[1:]] != gram[row[:-1]])))[: len(row)]

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from claimsmith.llm import archives, components, decontamination, embeddings, lines, main_text, near_documents, passages, substrings, tokens, toxicity
+from claimsmith.llm import archives, components, decontamination, embeddings, lines, main_text, near_documents, passages, repeats, substrings, tokens, toxicity
 
 SCHEMA = "doc_id bigint, text string, row_id string"
 
@@ -124,6 +124,22 @@ def test_repeated_substrings(docs, texts):
     assert Counter((bytes(r.kept.data), r.kept.n_removed) for r in rows) == expected
 
 
+def test_windows_of_a_hot_passage_are_dealt_once(spark, monkeypatch):
+    """Made-up documents that share a footer between texts of their own, compared in one share and in many."""
+    rng = random.Random(12)
+    footer = " ".join(f"f{i}" for i in range(60))
+    own = lambda: " ".join(f"w{rng.randrange(9999)}" for _ in range(60))
+    docs = spark.createDataFrame([(i, f"{own()} {footer[i % 5 * 3:]} {own()}") for i in range(50)], "doc_id bigint, text string").cache()
+    results = []
+    for contexts in (repeats.CONTEXTS, 3):
+        monkeypatch.setattr(repeats, "CONTEXTS", contexts)
+        results.append((
+            sorted((r.doc_id, r.kept.text) for r in passages.remove_repeated_passages(docs).collect()),
+            sorted((r.doc_id, bytes(r.kept.data)) for r in substrings.remove_repeated_substrings(docs).collect()),
+        ))
+    assert results[0] == results[1]
+
+
 def test_repeated_lines(docs, texts):
     rows = lines.remove_repeated_lines(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()
     seen = []
