@@ -213,6 +213,21 @@ def test_near_duplicate_groups(docs, texts):
     assert Counter(map(tuple, near_documents.near_duplicate_groups(docs).collect())) == expected
 
 
+def test_texts_chained_by_shared_passages_are_split(spark, monkeypatch):
+    """Each text shares a passage with the next, so all are one cluster, but only the copies are similar."""
+    monkeypatch.setattr(near_documents, "BLOCK", 10)
+    found, split = [], near_documents._split_large
+    monkeypatch.setattr(near_documents, "_split_large", lambda *args: found.append((args[0], split(*args))) or found[0][1])
+    passages = [" ".join(f"p{i}w{j}" for j in range(30)) for i in range(61)]
+    texts = [f"{passages[i]} {passages[i + 1]}" for i in range(60)]
+    texts += [f"{texts[i]} more" for i in range(0, 60, 6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.component_id for r in near_documents.near_duplicate_groups(docs).collect()}
+    assert got == {i: i if i < 60 else (i - 60) * 6 for i in range(70)}
+    before, after = ([r["count"] for r in rows.groupBy("component").count().collect()] for rows in found[0])
+    assert max(before) > 50 and sorted(after) == [2] * 10
+
+
 def test_no_similar_set_is_ruled_out():
     rng = np.random.default_rng(5)
     sets = []
