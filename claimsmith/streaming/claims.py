@@ -17,15 +17,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsmith.operators.cleaning import keep_latest, newest_landing_first, prepared_claims
+from claimsmith.operators.cleaning import LANDING_ORDER, newest_raw_rows, normalize_claims, parse_claim_dates
 from claimsmith.operators.marts import FACT_COLUMNS, member_claims_daily
 from claimsmith.plans.inputs import fact_from_prepared
-from claimsmith.operators.cleaning import drop_raw
 from claimsmith.session import ensure_utc
 from claimsmith.sources import versions
-from claimsmith.sources.feeds import CLAIM_FEED_SCHEMA
+from claimsmith.sources.feeds import CLAIM_FEED_COLUMNS, CLAIM_FEED_SCHEMA
 
 ROLLUP_KEYS = ("member_id", "claim_date")
+ROLLUP_VALUES = ("amount", "paid_amt", "reimbursement_ratio")
 
 
 def read_landed_files(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
@@ -40,14 +40,13 @@ def read_landed_files(spark: SparkSession, landing_dir: str, fmt: str = "parquet
 
 
 def merge_versions(state: DataFrame | None, raw_batch: DataFrame) -> DataFrame:
-    """Winning prepared claim rows after adding a micro-batch of raw rows."""
-    incoming = prepared_claims(raw_batch)
-    both = incoming if state is None else state.unionByName(incoming)
-    return keep_latest(both, "claim_id", newest_landing_first())
+    """Winning raw claim rows after adding a micro-batch; they are parsed when they are read, so the state stays small."""
+    incoming = raw_batch.select(*CLAIM_FEED_COLUMNS)
+    return newest_raw_rows(incoming if state is None else state.unionByName(incoming), LANDING_ORDER)
 
 
 def fact_of(state: DataFrame) -> DataFrame:
-    return fact_from_prepared(drop_raw(state)).select(*FACT_COLUMNS)
+    return fact_from_prepared(parse_claim_dates(normalize_claims(state))).select(*FACT_COLUMNS)
 
 
 def _already_applied(record: dict | None, epoch: int, stream_id: str) -> bool:
@@ -72,21 +71,20 @@ def update_rollup(spark: SparkSession, rollup_root: str, old_state: DataFrame |
     under both their old and their new member and day, so a moved claim
     leaves its old group.  Untouched groups are carried over unchanged.
     """
+    spark = new_state.sparkSession
     new_fact = fact_of(new_state)
-    group = [F.col("member_id"), F.to_date("claim_ts").alias("claim_date")]
+    group = [F.col("member_id").alias("_t_member_id"), F.to_date("claim_ts").alias("_t_claim_date")]
     if old_state is None:
         rollup = member_claims_daily(new_fact)
         return versions.commit(spark, rollup_root, rollup, meta)
-    old_fact = fact_of(old_state)
-    changed_new = new_fact.join(old_fact, list(FACT_COLUMNS), "left_anti")
-    changed_ids = changed_new.select("claim_id")
-    changed_old = old_fact.join(changed_ids, "claim_id", "left_semi")
-    touched = (
-        changed_new.select(*group)
-        .unionByName(changed_old.select(*group))
-        .distinct()
-        .select(*[F.col(k).alias(f"_t_{k}") for k in ROLLUP_KEYS])
-    )
+    # Merging only adds claims or replaces them by later rows, so a claim's own rows tell where it counted and counts.
+    rows = new_fact.select("claim_id", *group, *ROLLUP_VALUES, F.lit(1).alias("_new"))
+    rows = rows.unionByName(fact_of(old_state).select("claim_id", *group, *ROLLUP_VALUES, F.lit(0).alias("_new")))
+    counted = F.struct("_t_member_id", "_t_claim_date", *ROLLUP_VALUES)
+    claims = rows.groupBy("claim_id").agg(*[F.max(F.when(F.col("_new") == i, counted)).alias(n) for i, n in enumerate(("old", "new"))])
+    changed = claims.filter(~F.col("old").eqNullSafe(F.col("new"))).select(F.explode(F.array_compact(F.array("old", "new"))).alias("at"))
+    # Written once, as both the rows that stay and those counted again depend on it.
+    touched = spark.read.parquet(versions.write_data(rollup_root, changed.select("at._t_member_id", "at._t_claim_date").distinct()))
     previous = versions.read_latest(spark, rollup_root)
     kept = previous.join(touched, [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in ROLLUP_KEYS], "left_anti")
     affected_fact = (

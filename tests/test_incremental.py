@@ -18,7 +18,8 @@ from claimsmith.plans.inputs import (
 )
 from claimsmith.operators import quality
 from claimsmith.operators.marts import member_claims_daily
-from claimsmith.sources.feeds import read_claim_feed
+from claimsmith.sources import versions
+from claimsmith.sources.feeds import CLAIM_FEED_COLUMNS, read_claim_feed
 from claimsmith.streaming.claims import ingest_claim_files, streamed_fact, streamed_rollup
 from tests.compare import normalized
 
@@ -154,3 +155,10 @@ def test_a_new_checkpoint_merges_its_files(spark, sf001):
     fact = streamed_fact(spark, f"{root}/state")
     _same(fact, incremental_fact_df(spark, sf001))
     _same(streamed_rollup(spark, f"{root}/rollup"), member_claims_daily(fact))
+
+
+def test_stored_claim_state_is_no_wider_than_the_feed(spark, sf001):
+    root = tempfile.mkdtemp(prefix="state-")
+    read_claim_feed(spark, sf001).write.parquet(f"{root}/landing")
+    ingest_claim_files(spark, f"{root}/landing", f"{root}/streamed", f"{root}/checkpoint")
+    assert versions.read_latest(spark, f"{root}/streamed").columns == [*CLAIM_FEED_COLUMNS]
