@@ -162,3 +162,5 @@ def test_stored_claim_state_is_no_wider_than_the_feed(spark, sf001):
     read_claim_feed(spark, sf001).write.parquet(f"{root}/landing")
     ingest_claim_files(spark, f"{root}/landing", f"{root}/streamed", f"{root}/checkpoint")
     assert versions.read_latest(spark, f"{root}/streamed").columns == [*CLAIM_FEED_COLUMNS]
+    clean_zone.clean_claims_append(spark, sf001, clean_zone.run_times_between(spark, sf001, 1), root)
+    assert versions.read_latest(spark, f"{root}/_state").columns == [*CLAIM_FEED_COLUMNS, "ingestion_ts"]
