@@ -128,6 +128,24 @@ def test_languages_on_texts_not_learned(spark, tongues):
     assert not found[-1].language.known and sum(r.language.known for r in found[:150]) > 120
 
 
+def test_rare_grams_count_whatever_tasks_hold(spark, tongues, monkeypatch):
+    rng = random.Random(8)
+    text = lambda lang, n: " ".join(rng.choice(tongues[lang]) for _ in range(n))
+    learned = spark.createDataFrame([(text(lang, 20), lang) for lang in tongues for _ in range(60)], "text string, lang string")
+    new = [(i, text(lang, 8)) for i, lang in enumerate([*tongues] * 10)] + [(90, None), (91, "4"), (92, "qqq ta"), (92, "Ta ta")]
+    docs = spark.createDataFrame(new, "id int, text string")
+    found = []
+    for held in (300_000, 30):
+        monkeypatch.setattr(languages, "MODEL_GRAMS", held)
+        models = languages.train(learned)
+        assert len(models.keys) <= held
+        rows = languages.identify(docs, models).orderBy("id", "text").collect()
+        found.append([(r.id, r.text, r.language.lang, r.language.known, r.language.score, r.language.bits or 0) for r in rows])
+    for whole, joined in zip(*found, strict=True):
+        assert whole[:4] == joined[:4]
+        assert whole[4:] == pytest.approx(joined[4:], rel=1e-6)
+
+
 def test_chances_of_all_next_symbols_add_up_to_one(spark, tongues):
     docs = spark.createDataFrame([(" ".join(tongues["xa"]), "xa")] * 1 + [(w, "xa") for w in tongues["xa"]], "text string, lang string")
     models = languages.train(docs)
