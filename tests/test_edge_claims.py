@@ -7,7 +7,7 @@ import datetime as dt
 from claimsmith.operators.cleaning import clean_claims, clean_providers, quarantine_missing_keys
 from claimsmith.operators.marts import dim_providers, fact_claims, providers_with_claims, stage_claims
 from claimsmith.operators import quality
-from claimsmith.sources.feeds import CLAIM_FEED_SCHEMA, PROVIDER_FEED_SCHEMA
+from claimsmith.sources.feeds import CLAIM_FEED_SCHEMA, PROVIDER_FEED_SCHEMA, read_claim_feed
 
 T0 = dt.datetime(2024, 4, 1, 5, 0)
 T1 = dt.datetime(2024, 4, 2, 5, 0)
@@ -95,3 +95,18 @@ def test_repeated_provider_row_counts_twice(spark):
     providers = clean_providers(spark.createDataFrame(rows, PROVIDER_FEED_SCHEMA), T0)
     dim = {r.provider_id: r for r in dim_providers(providers, fact).collect()}
     assert dim[1].total_claims == 4 and dim[1].avg_turnaround_days == 15.0
+
+
+def _steps(df, capsys) -> list[str]:
+    """The steps of a plan, the last one first."""
+    capsys.readouterr()
+    df.explain()
+    return [line.strip(" +-:*()0123456789").split(" ")[0] for line in capsys.readouterr().out.splitlines()]
+
+
+def test_claims_delivered_once_go_before_distinct_values_are_counted(spark, sf001, capsys):
+    raw = spark.createDataFrame(CLAIMS, CLAIM_FEED_SCHEMA)
+    rows = {tuple(r) for r in quality.raw_duplicate_claims(raw).collect()}
+    assert rows == {("c3", 2, 1, 1, T0, T0), ("c4", 2, 2, 2, T0, T1)}
+    steps = _steps(quality.raw_duplicate_claims(read_claim_feed(spark, sf001)), capsys)
+    assert "Window" in steps[steps.index("Expand") :]
