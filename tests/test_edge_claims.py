@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from claimsmith.operators.cleaning import clean_claims, clean_providers, quarantine_missing_keys
+from claimsmith.operators.cleaning import SOURCE_ORDER, choose_versions, clean_claims, clean_providers, quarantine_missing_keys
 from claimsmith.operators.marts import dim_providers, fact_claims, providers_with_claims, stage_claims
 from claimsmith.operators import quality
 from claimsmith.sources.feeds import CLAIM_FEED_SCHEMA, PROVIDER_FEED_SCHEMA, read_claim_feed
@@ -104,6 +104,11 @@ def _steps(df, capsys) -> list[str]:
     return [line.strip(" +-:*()0123456789").split(" ")[0] for line in capsys.readouterr().out.splitlines()]
 
 
+def test_claims_are_dealt_by_key_before_they_are_sorted(spark, sf001, capsys):
+    steps = _steps(choose_versions(read_claim_feed(spark, sf001), SOURCE_ORDER), capsys)
+    assert "Sort" in steps and "Sort" not in steps[steps.index("Exchange") :]
+
+
 def test_claims_delivered_once_go_before_distinct_values_are_counted(spark, sf001, capsys):
     raw = spark.createDataFrame(CLAIMS, CLAIM_FEED_SCHEMA)
     rows = {tuple(r) for r in quality.raw_duplicate_claims(raw).collect()}
