@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from claimsmith.llm import archives, components, decontamination, embeddings, lines, main_text, near_documents, passages, repeats, substrings, tokens, toxicity
+from claimsmith.llm import archives, components, decontamination, embeddings, lines, main_text, near_documents, passages, repeats, staging, substrings, tokens, toxicity
 
 SCHEMA = "doc_id bigint, text string, row_id string"
 
@@ -197,6 +198,30 @@ def test_lines_near_the_limit(spark):
     assert 50 < sum(got.values()) < 310
 
 
+def test_a_line_proposes_further_partners_at_once(monkeypatch):
+    """Made-up index rows of one word: the parities of all lines differ in two cells, so that any two may be similar."""
+    odd = pa.array([0b0011, 0b0101, 0b1001])
+    same = {c: pa.array([v] * 3) for c, v in {"word": 7, "n": 10, "at": 0, "odd_1": 0}.items()}
+    rows = pa.table({"key": pa.array([1, 2, 3]), "odd_0": odd} | same)
+    proposed = lambda: sorted(tuple(r.values()) for r in lines._partners(rows, 80, None).to_pylist())
+    assert proposed() == [(2, 1, False), (3, 1, False), (3, 2, False)]
+    monkeypatch.setattr(lines, "TRIES", 1)
+    assert proposed() == [(2, 1, False), (3, 2, True)]
+
+
+@pytest.mark.parametrize("tries", [1, 2])
+def test_lines_whose_first_partners_fail_are_looked_at_again(spark, monkeypatch, tries):
+    """Made-up long lines of one family, of which most pairs differ by slightly too many words."""
+    monkeypatch.setattr(lines, "TRIES", tries)
+    rng = random.Random(3)
+    base = [f"b{i}" for i in range(200)]
+    rows = [(i, " ".join(w if rng.random() > 0.058 else f"c{rng.randrange(10**6)}" for w in base)) for i in range(60)]
+    got = {r.doc_id: r.kept.n_removed for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    sets = [set(t.split()) for _, t in rows]
+    expected = {i: int(any(100 * len(own & s) >= 80 * len(own | s) for s in sets[:i])) for i, own in enumerate(sets)}
+    assert got == expected and 0 < sum(expected.values()) < 59
+
+
 def test_near_duplicate_groups(docs, texts):
     sets = []
     for _, text, _ in texts:
@@ -322,6 +347,26 @@ def test_template_branches_of_changing_names(spark):
     assert main_text.template_branches(rows).collect() == [("s.example", "/div.about")]
 
 
+def test_toxicity_scores_take_little_memory():
+    """A worker scans a few hundred KB of text at once, however many rows come together."""
+    model = toxicity.ToxicityModel()
+    model.trained = True
+    texts = pa.array(["made up words for a long text " * 70] * 3000)
+    tracemalloc.start()
+    try:
+        model.score(texts)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_long_texts_reach_workers_in_small_batches(spark):
+    staging.ship_package(spark)
+    texts = spark.range(5000, numPartitions=1).selectExpr("repeat('x', 4000) text")
+    sizes = texts.mapInArrow(lambda parts: (pa.record_batch({"n": [p.nbytes]}) for p in parts), "n bigint")
+    assert max(r.n for r in sizes.collect()) < 8e6
+
+
 def test_toxicity_on_unseen_spellings():
     rng = random.Random(5)
     # Made-up labelled texts: toxic ones hold an invented insult in one of many endings.
